@@ -112,3 +112,15 @@ def _luhn_term(d: Column, i: Column) -> Column:
     doubled = d * 2
     return F.when((F.lit(15) - i) % 2 == 1,
                   F.when(doubled > 9, doubled - 9).otherwise(doubled)).otherwise(d)
+
+
+# Letters whose full Unicode case folding differs from lower-casing them.
+_FOLD_SPECIAL = (("ß", "ss"), ("ẞ", "ss"), ("ſ", "s"), ("ς", "σ"), ("ﬀ", "ff"), ("ﬁ", "fi"), ("ﬂ", "fl"))
+
+
+def case_folded(c: Column) -> Column:
+    """Trimmed text with Unicode case folding (lower-casing plus full-folding letters)."""
+    out = F.lower(F.trim(c))
+    for letter, folded_form in _FOLD_SPECIAL:
+        out = F.replace(out, F.lit(letter), F.lit(folded_form))
+    return out
