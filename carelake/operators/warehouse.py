@@ -9,6 +9,8 @@ so. Appends match columns by name, and reads restore the declared column order
 from __future__ import annotations
 
 import posixpath
+from contextlib import contextmanager
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -114,3 +116,60 @@ def load_table(spark: SparkSession, spec: TableSpec, source: str, warehouse: War
     warehouse.create_table(spec)
     warehouse.append(df, spec, rebalance=rebalance)
     return warehouse.read(spec)
+
+
+def erase_rows(warehouse: Warehouse, spec: TableSpec, keys: DataFrame, column: str) -> None:
+    """Delete in place every row whose ``column`` value appears in ``keys``.
+
+    Only tenant partitions holding such rows are rewritten: their remaining rows are
+    staged under the warehouse, then swapped in with a dynamic partition overwrite.
+    A partition left with no rows is overwritten with nothing. Other partitions and
+    their files are not touched.
+    """
+    spark = warehouse.spark
+    part = spec.partition_by
+    if part is None:
+        raise ValueError(f"{spec.name} is not partitioned; erase needs tenant partitions")
+    table = warehouse.qualified(spec.name)
+    current = spark.table(table)
+    doomed = keys.select(F.col(column).alias("_key")).distinct()
+    hit = current.join(doomed, current[column] == doomed["_key"], "left_semi")
+    affected = [r[part] for r in hit.select(part).distinct().collect()]
+    if not affected:
+        return
+    in_affected = F.col(part).isin([a for a in affected if a is not None])
+    if None in affected:
+        in_affected = in_affected | F.col(part).isNull()
+    keep = current.where(in_affected).join(doomed, current[column] == doomed["_key"], "left_anti")
+    stage = f"{warehouse.location}/_staging/{spec.name}-{uuid.uuid4().hex[:12]}"
+    keep.write.mode("errorifexists").partitionBy(part).parquet(stage)
+    staged = spark.read.schema(current.schema).parquet(stage)
+    remaining = {r[part] for r in staged.select(part).distinct().collect()}
+    with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+        staged.select(*current.columns).write.mode("overwrite").insertInto(table)
+    others = [c for c in current.columns if c != part]
+    for value in affected:
+        if value not in remaining and value is not None:
+            spark.sql(
+                f"INSERT OVERWRITE TABLE {table} PARTITION ({_quote(part)} = {_sql_literal(value)}) "
+                f"SELECT {', '.join(_quote(c) for c in others)} FROM {table} WHERE false"
+            )
+    spark.catalog.refreshTable(table)
+
+
+@contextmanager
+def session_conf(spark: SparkSession, key: str, value: str):
+    """Set a session setting for the duration of a block, then restore it."""
+    old = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if old is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, old)
+
+
+def _sql_literal(value) -> str:
+    return str(int(value)) if isinstance(value, int) else _sql_string(str(value))
