@@ -233,3 +233,16 @@ def claim_line_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     return per_claim.where(F.col("max_line") > F.col("present_lines")).withColumn(
         "missing_lines", (F.col("max_line") - F.col("present_lines")).cast("bigint")
     )
+
+
+def datalake_running_total(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Claim lines loaded per client and month (UTC load time), with the running count."""
+    lines = claim_lines(spark, source_dir).where(F.col("client_id").isNotNull())
+    loaded = F.to_utc_timestamp("target_created_date", F.current_timezone())
+    monthly = lines.where(F.col("target_created_date").isNotNull()).groupBy(
+        "client_id", F.year(loaded).alias("yr"), F.month(loaded).alias("mth")
+    ).agg(F.min("client_name").alias("client_name"), F.count(F.lit(1)).alias("n"))
+    w = Window.partitionBy("client_id").orderBy("yr", "mth").rowsBetween(Window.unboundedPreceding, 0)
+    return monthly.select(
+        "client_id", "client_name", "yr", "mth", F.sum("n").over(w).cast("int").alias("running_total")
+    )
