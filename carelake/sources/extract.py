@@ -7,6 +7,7 @@ extracts are read as written. Columns are matched to a spec by header.
 
 from __future__ import annotations
 
+import csv
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +19,14 @@ def read_csv_extract(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV extract with a header; every column is text.
 
     ``enforceSchema`` is off so that files with different header orders fail instead
-    of silently mixing columns, and doubled quotes escape a quote.
+    of silently mixing columns, and doubled quotes escape a quote. Spark renames
+    headers that repeat; the header line is checked first so that a repeat is an
+    error instead of a silently renamed column.
     """
+    first = spark.read.text(path).limit(1).collect()
+    if first:
+        header = next(csv.reader([first[0][0].lstrip("\ufeff")]))
+        _index(header, fold_header)
     return (
         spark.read.option("header", True)
         .option("inferSchema", False)
