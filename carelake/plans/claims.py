@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carelake.functions.parse import upper_trim
-from carelake.plans.inputs import claim_lines, conformed, current_lines, total_of
+from carelake.plans.inputs import (
+    CLAIM_DIAGNOSIS_SQL,
+    CLAIM_LINES_SQL,
+    CURRENT_LINES_SQL,
+    claim_lines,
+    conformed,
+    current_lines,
+    total_of,
+)
 
 SUM_MONEY = T.DecimalType(28, 4)
 
@@ -246,3 +254,130 @@ def datalake_running_total(spark: SparkSession, source_dir: str) -> DataFrame:
     return monthly.select(
         "client_id", "client_name", "yr", "mth", F.sum("n").over(w).cast("int").alias("running_total")
     )
+
+
+# Reference SQL (DuckDB, over the raw extracts registered as views by table name).
+
+PAID_BY_CLIENT_MONTH_SQL = f"""
+SELECT client_id, CAST(date_trunc('month', paid_date) AS DATE) AS paid_month, count(*) AS lines,
+       CAST(sum(paid_amount) AS DECIMAL(28,4)) AS paid_amount, CAST(sum(bill_amount) AS DECIMAL(28,4)) AS bill_amount
+FROM ({CURRENT_LINES_SQL}) WHERE paid_date IS NOT NULL
+GROUP BY ALL
+"""
+
+CLAIM_TOTALS_SQL = f"""
+SELECT client_id, claim_key, count(*) AS lines, CAST(sum(bill_amount) AS DECIMAL(28,4)) AS bill_amount,
+       CAST(sum(paid_amount) AS DECIMAL(28,4)) AS paid_amount, min(service_from_date) AS first_service_date,
+       max(service_to_date) AS last_service_date,
+       count(*) FILTER (WHERE upper(trim(claim_status)) = 'DENIED') AS denied_lines,
+       max(health_record_key) AS health_record_key
+FROM ({CURRENT_LINES_SQL}) GROUP BY client_id, claim_key
+"""
+
+SPEND_BY_DIAGNOSIS_GROUP_SQL = f"""
+WITH claims AS (SELECT client_id, claim_key, sum(paid_amount) AS paid FROM ({CURRENT_LINES_SQL}) GROUP BY ALL),
+prim AS (SELECT client_id, claim_key, min(lower(trim(diag_group_desc))) AS dx_group
+         FROM ({CLAIM_DIAGNOSIS_SQL}) WHERE lower(trim(diag_identifier)) = 'primary' GROUP BY ALL),
+lookup AS (SELECT lower(trim(Dx_Group_Desc)) AS dx_group, min(CAST(Dx_Group_ID AS INTEGER)) AS dx_group_id
+           FROM dim_dx_group WHERE Dx_Group_Desc IS NOT NULL GROUP BY ALL)
+SELECT g.client_id, g.dx_group, l.dx_group_id, g.claims, g.paid_amount FROM (
+  SELECT c.client_id, p.dx_group, count(*) AS claims, CAST(sum(c.paid) AS DECIMAL(28,4)) AS paid_amount
+  FROM claims c LEFT JOIN prim p ON c.client_id = p.client_id AND c.claim_key = p.claim_key GROUP BY ALL
+) g LEFT JOIN lookup l ON g.dx_group = l.dx_group
+"""
+
+TOP_DIAGNOSES_BY_CLIENT_SQL = f"""
+SELECT * FROM (
+  SELECT client_id, diag_code, paid_amount, lines,
+         CAST(rank() OVER (PARTITION BY client_id ORDER BY paid_amount DESC) AS INTEGER) AS rank
+  FROM (SELECT client_id, replace(upper(trim(diag1)), '.', '') AS diag_code,
+               CAST(coalesce(sum(paid_amount), 0) AS DECIMAL(28,4)) AS paid_amount, count(*) AS lines
+        FROM ({CURRENT_LINES_SQL}) WHERE diag1 IS NOT NULL AND client_id IS NOT NULL GROUP BY ALL)
+) WHERE rank <= 10
+"""
+
+CLAIMS_WITHOUT_DIAGNOSIS_SQL = f"""
+SELECT client_id, claim_key, count(*) AS lines FROM ({CLAIM_LINES_SQL}) l
+WHERE claim_key IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM ({CLAIM_DIAGNOSIS_SQL}) d WHERE d.claim_key = l.claim_key AND d.client_id = l.client_id)
+GROUP BY ALL
+"""
+
+ORPHAN_DIAGNOSES_SQL = f"""
+SELECT claim_key, client_id, diag_identifier, diag_code, hash_bytes_sha FROM ({CLAIM_DIAGNOSIS_SQL}) d
+WHERE NOT EXISTS (SELECT 1 FROM ({CLAIM_LINES_SQL}) l WHERE d.claim_key = l.claim_key AND d.client_id = l.client_id)
+"""
+
+PROVIDER_CLAIM_VOLUME_SQL = f"""
+WITH cur AS ({CURRENT_LINES_SQL})
+SELECT rendering_provider_id, count(*) AS lines, count(DISTINCT (client_id, claim_key)) AS claims,
+       count(DISTINCT health_record_key) AS members, count(DISTINCT client_id) AS clients,
+       CAST(sum(paid_amount) AS DECIMAL(28,4)) AS paid_amount,
+       count(*) / (SELECT count(*) FROM cur) AS share_of_lines
+FROM cur GROUP BY ALL
+"""
+
+DENIAL_RATE_BY_PROVIDER_SQL = f"""
+SELECT rendering_provider_id, claim_type, count(*) AS decided_lines,
+       count(*) FILTER (WHERE upper(trim(claim_status)) = 'DENIED') AS denied_lines,
+       denied_lines / decided_lines AS denial_rate
+FROM ({CURRENT_LINES_SQL})
+WHERE rendering_provider_id IS NOT NULL AND upper(trim(claim_status)) IN ('PAID', 'DENIED')
+GROUP BY ALL HAVING count(*) >= 20
+"""
+
+MEMBER_MONTHLY_COST_RUNNING_TOTAL_SQL = f"""
+SELECT *, CAST(sum(paid_amount) OVER (PARTITION BY client_id, health_record_key ORDER BY service_month)
+               AS DECIMAL(28,4)) AS running_paid
+FROM (SELECT client_id, health_record_key, CAST(date_trunc('month', service_from_date) AS DATE) AS service_month,
+             CAST(coalesce(sum(paid_amount), 0) AS DECIMAL(28,4)) AS paid_amount
+      FROM ({CURRENT_LINES_SQL}) WHERE health_record_key IS NOT NULL AND service_from_date IS NOT NULL GROUP BY ALL)
+"""
+
+HIGH_COST_MEMBERS_SQL = f"""
+SELECT * FROM (
+  SELECT *, CAST(rank() OVER (PARTITION BY client_id ORDER BY paid_amount DESC) AS INTEGER) AS rank
+  FROM (SELECT client_id, health_record_key, CAST(coalesce(sum(paid_amount), 0) AS DECIMAL(28,4)) AS paid_amount,
+               count(DISTINCT claim_key) AS claims
+        FROM ({CURRENT_LINES_SQL}) WHERE client_id IS NOT NULL AND health_record_key IS NOT NULL GROUP BY ALL)
+) WHERE rank <= 100
+"""
+
+PAYMENT_LAG_BY_CLIENT_SQL = f"""
+WITH lags AS (SELECT client_id, claim_type, paid_date - service_from_date AS lag
+              FROM ({CURRENT_LINES_SQL}) WHERE paid_date IS NOT NULL AND service_from_date IS NOT NULL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY client_id, claim_type ORDER BY lag) AS r,
+                  count(*) OVER (PARTITION BY client_id, claim_type) AS n FROM lags)
+SELECT client_id, claim_type, count(*) AS lines, avg(lag) AS mean_lag,
+       CAST(min(lag) FILTER (WHERE r * 2 >= n) AS INTEGER) AS median_lag,
+       CAST(min(lag) FILTER (WHERE r * 10 >= n * 9) AS INTEGER) AS p90_lag,
+       count(*) FILTER (WHERE lag > 180) AS late_lines
+FROM ranked GROUP BY ALL
+"""
+
+INPATIENT_STAYS_BY_DRG_SQL = f"""
+SELECT drg_code, count(*) AS stays, avg(length) AS mean_length_of_stay, CAST(sum(paid) AS DECIMAL(28,4)) AS total_paid
+FROM (SELECT client_id, claim_key, min(drg_code) AS drg_code, max(discharge_date) - min(admition_date) AS length,
+             sum(paid_amount) AS paid,
+             bool_or(lower(trim(claim_type)) = 'inpatient' AND admition_date IS NOT NULL
+                     AND discharge_date IS NOT NULL) AS is_stay
+      FROM ({CURRENT_LINES_SQL}) GROUP BY ALL)
+WHERE is_stay GROUP BY ALL
+"""
+
+CLAIM_LINE_GAPS_SQL = f"""
+SELECT client_id, claim_key, max(line_number) AS max_line, count(*) AS present_lines,
+       max(line_number) - count(*) AS missing_lines
+FROM (SELECT DISTINCT client_id, claim_key, line_number FROM ({CLAIM_LINES_SQL})
+      WHERE client_id IS NOT NULL AND claim_key IS NOT NULL AND line_number >= 1)
+GROUP BY ALL HAVING max(line_number) > count(*)
+"""
+
+DATALAKE_RUNNING_TOTAL_SQL = f"""
+SELECT client_id, client_name, yr, mth,
+       CAST(sum(n) OVER (PARTITION BY client_id ORDER BY yr, mth) AS INTEGER) AS running_total
+FROM (SELECT client_id, min(client_name) AS client_name,
+             CAST(year(timezone('UTC', target_created_date)) AS INTEGER) AS yr,
+             CAST(month(timezone('UTC', target_created_date)) AS INTEGER) AS mth, count(*) AS n
+      FROM ({CLAIM_LINES_SQL}) WHERE client_id IS NOT NULL AND target_created_date IS NOT NULL GROUP BY client_id, yr, mth)
+"""

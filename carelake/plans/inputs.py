@@ -59,3 +59,162 @@ def latest_versions(members: DataFrame) -> DataFrame:
 def total_of(df: DataFrame, value) -> "F.Column":
     """A scalar subquery: the aggregate ``value`` over all of ``df``, usable in any row."""
     return df.select(value).scalar()
+
+
+# Reference SQL (DuckDB) for the conformed inputs, used to test the jobs independently.
+# Each expression converts the extract text by the load jobs' rules: trimmed text of the
+# declared form, else NULL; blank text is NULL.
+def _sql_int(col: str, kind: str = "INTEGER") -> str:
+    return f"(CASE WHEN regexp_full_match(trim({col}), '[+-]?[0-9]+') THEN TRY_CAST(trim({col}) AS {kind}) END)"
+
+
+def _sql_dec(col: str) -> str:
+    return (f"(CASE WHEN regexp_full_match(trim({col}), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') "
+            f"THEN TRY_CAST(trim({col}) AS DECIMAL(18,4)) END)")
+
+
+def _sql_date(col: str) -> str:
+    return (f"(CASE WHEN regexp_full_match(trim({col}), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}"
+            f"([ T][0-9]{{2}}:[0-9]{{2}}(:[0-9]{{2}}(\\.[0-9]+)?)?\\s*(Z|[+-][0-9]{{2}}:[0-9]{{2}})?)?') "
+            f"THEN TRY_CAST(substr(trim({col}), 1, 10) AS DATE) END)")
+
+
+def _sql_ts(col: str) -> str:
+    return (f"(CASE WHEN regexp_full_match(trim({col}), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[ T][0-9]{{2}}:[0-9]{{2}}:"
+            f"[0-9]{{2}}(\\.[0-9]+)?\\s*(Z|[+-][0-9]{{2}}:[0-9]{{2}})?') "
+            f"THEN TRY_CAST(trim({col}) AS TIMESTAMPTZ) END)")
+
+
+def _sql_bin(col: str) -> str:
+    return f"(CASE WHEN regexp_full_match(trim({col}), '0[xX]([0-9a-fA-F]{{2}})+') THEN unhex(substr(trim({col}), 3)) END)"
+
+
+def _sql_str(col: str) -> str:
+    return f"(CASE WHEN trim({col}) <> '' THEN {col} END)"
+
+
+CLAIM_LINES_SQL = f"""
+SELECT TRY_CAST(ID AS INTEGER) AS id, ClaimKey AS claim_key, {_sql_int('LineNumber')} AS line_number,
+       {_sql_str('ClaimStatus')} AS claim_status, {_sql_str('ClaimType')} AS claim_type,
+       {_sql_bin('HealthTokenID')} AS health_token_id, TRY_CAST(HealthRecordKey AS INTEGER) AS health_record_key,
+       {_sql_date('ServiceFromDate')} AS service_from_date, {_sql_date('ServiceToDate')} AS service_to_date,
+       {_sql_date('AdmitionDate')} AS admition_date, {_sql_date('DischargeDate')} AS discharge_date,
+       {_sql_date('PaidDate')} AS paid_date, {_sql_dec('BillAmount')} AS bill_amount,
+       {_sql_dec('PaidAmount')} AS paid_amount, {_sql_str('Diag1')} AS diag1, {_sql_str('DRG_Code')} AS drg_code,
+       {_sql_str('ProcedureCode')} AS procedure_code, RenderingProviderID AS rendering_provider_id,
+       ReferringProviderID AS referring_provider_id, {_sql_int('ClientID')} AS client_id,
+       {_sql_str('ClientName')} AS client_name, {_sql_ts('TargetCreatedDate')} AS target_created_date,
+       {_sql_bin('HashBytesSHA')} AS hash_bytes_sha
+FROM fact_medical_claims
+"""
+
+CURRENT_LINES_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY client_id, claim_key, line_number
+                               ORDER BY target_created_date DESC NULLS LAST, id DESC NULLS LAST) AS rn
+  FROM ({CLAIM_LINES_SQL})
+) WHERE rn = 1
+"""
+
+CLAIM_DIAGNOSIS_SQL = f"""
+SELECT ClaimKey AS claim_key, {_sql_str('DiagIdentifier')} AS diag_identifier, {_sql_str('DiagCode')} AS diag_code,
+       {_sql_str('DiagGroupDesc')} AS diag_group_desc, {_sql_int('HealthRecordKey', 'BIGINT')} AS health_record_key,
+       {_sql_bin('HealthTokenID')} AS health_token_id, {_sql_int('ClientID')} AS client_id,
+       {_sql_bin('HashBytesSHA')} AS hash_bytes_sha
+FROM claim_diagnosis
+"""
+
+ENCOUNTERS_SQL = f"""
+SELECT TRY_CAST(HOSPITALIZATION_ID AS INTEGER) AS hospitalization_id,
+       TRY_CAST(HEALTHRECORDKEY AS INTEGER) AS health_record_key,
+       {_sql_str('HOSPITALIZATION_TYPE_CODE')} AS hospitalization_type_code, {_sql_str('HOSPITALNAME')} AS hospital_name,
+       {_sql_date('ADMISSION_DATE')} AS admission_date, {_sql_date('DISCHARGE_DATE')} AS discharge_date,
+       {_sql_dec('TOTAL_CHARGES')} AS total_charges, {_sql_dec('TOTAL_ADJUSTMENTS')} AS total_adjustments,
+       {_sql_dec('TOTAL_PAYMENTS')} AS total_payments, {_sql_str('NOTES')} AS notes,
+       {_sql_int('ClientID')} AS client_id
+FROM encounter_details
+"""
+
+MEMBERS_SQL = f"""
+SELECT {_sql_bin('HealthTokenID')} AS health_token_id, TRY_CAST(healthrecordkey AS INTEGER) AS health_record_key,
+       {_sql_date('dob')} AS dob, {_sql_str('city')} AS city, {_sql_str('STATE')} AS state, {_sql_str('zip')} AS zip,
+       {_sql_str('lastname')} AS last_name, {_sql_str('firstname')} AS first_name, {_sql_str('sex')} AS sex,
+       {_sql_date('PATIENT_DEATH_DATE')} AS patient_death_date, {_sql_str('BENEFICIARY_STATUS')} AS beneficiary_status,
+       {_sql_ts('UPDATED_DATE')} AS updated_date, {_sql_int('PREVIOUS_HRK')} AS previous_hrk,
+       {_sql_int('clientID')} AS client_id, {_sql_str('ClientName')} AS client_name,
+       {_sql_ts('TargetCreatedDate')} AS target_created_date, {_sql_bin('HashBytesSHA')} AS hash_bytes_sha
+FROM beneficiary_details
+"""
+
+LATEST_MEMBERS_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY client_id, health_record_key
+      ORDER BY updated_date DESC NULLS LAST, target_created_date DESC NULLS LAST, hash_bytes_sha DESC NULLS LAST) AS rn
+  FROM ({MEMBERS_SQL})
+) WHERE rn = 1
+"""
+
+BP_SQL = f"""
+SELECT TRY_CAST(ID AS INTEGER) AS id, TRY_CAST(HEALTHRECORDKEY AS INTEGER) AS health_record_key,
+       {_sql_str('SYSTOLIC')} AS systolic, {_sql_str('DIASTOLIC')} AS diastolic, {_sql_date('BPDATE')} AS bp_date,
+       {_sql_int('ClientID')} AS client_id, {_sql_bin('HashBytesSHA')} AS hash_bytes_sha
+FROM measure_high_bp_code
+"""
+
+# Parsed blood pressure: (systolic, diastolic) from trimmed text, or S/D in systolic when
+# diastolic is blank.
+BP_PARSED_SQL = f"""
+SELECT *,
+  CASE WHEN coalesce(trim(diastolic), '') = '' AND regexp_full_match(trim(systolic), '[0-9]+(\\.0+)?\\s*/\\s*[0-9]+(\\.0+)?')
+       THEN CAST(regexp_extract(trim(systolic), '^([0-9]+)', 1) AS INTEGER)
+       WHEN regexp_full_match(trim(systolic), '[0-9]+(\\.0+)?') THEN CAST(regexp_extract(trim(systolic), '^([0-9]+)', 1) AS INTEGER)
+  END AS sys,
+  CASE WHEN coalesce(trim(diastolic), '') = '' AND regexp_full_match(trim(systolic), '[0-9]+(\\.0+)?\\s*/\\s*[0-9]+(\\.0+)?')
+       THEN CAST(regexp_extract(trim(systolic), '/\\s*([0-9]+)', 1) AS INTEGER)
+       WHEN regexp_full_match(trim(diastolic), '[0-9]+(\\.0+)?') THEN CAST(regexp_extract(trim(diastolic), '^([0-9]+)', 1) AS INTEGER)
+  END AS dia
+FROM ({BP_SQL})
+"""
+
+HBA1C_SQL = f"""
+SELECT TRY_CAST(HEALTHRECORDKEY AS INTEGER) AS health_record_key, {_sql_date('LABTEST_RESULT_DATE')} AS result_date,
+       {_sql_int('ClientID')} AS client_id,
+       CASE WHEN regexp_full_match(trim(LABTEST_RESULT_VALUE), '>?\\s*([0-9]+([.,][0-9]+)?|[.,][0-9]+)\\s*%?')
+            THEN CAST(replace(regexp_extract(trim(LABTEST_RESULT_VALUE), '([0-9]*[.,]?[0-9]+)', 1), ',', '.') AS DOUBLE)
+       END AS value
+FROM measure_health_tracker_hba1c_code
+"""
+
+PROVIDERS_SQL = f"""
+SELECT ProviderKey AS provider_key, TargetProviderID AS target_provider_id,
+       {_sql_str('NationalProviderID')} AS national_provider_id, {_sql_str('SpecialityDesc')} AS speciality_desc,
+       {_sql_str('PrimarySpecialty')} AS primary_specialty, {_sql_int('ClientID')} AS client_id,
+       {_sql_ts('TargetCreatedDate')} AS target_created_date
+FROM provider
+"""
+
+EPISODES_SQL = f"""
+SELECT TRY_CAST(HealthRecordKey AS BIGINT) AS health_record_key, EP_ID AS ep_id,
+       {_sql_date('EP_BEG')} AS ep_beg, {_sql_date('EP_END')} AS ep_end,
+       lower(regexp_replace(trim(CANCER_TYPE), '\\s+', ' ', 'g')) AS cancer_type,
+       {_sql_dec('ACTUAL_EXP')} AS actual_exp, {_sql_dec('BASELINE_PRICE')} AS baseline_price,
+       {_sql_int('ClientID')} AS client_id, {_sql_str('ClientName')} AS client_name
+FROM episodes
+"""
+
+# Pharmacy rows: distinct by row hash, with text dates and amounts parsed.
+PHARMACY_SQL = """
+SELECT DISTINCT ON (HashBytesSHA) *,
+  trim(RxClaimID) AS rx_id,
+  CASE WHEN regexp_full_match(trim(DispenseDate), '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_STRPTIME(trim(DispenseDate), '%Y-%m-%d')::DATE
+       WHEN regexp_full_match(trim(DispenseDate), '[0-9]{8}') THEN TRY_STRPTIME(trim(DispenseDate), '%Y%m%d')::DATE
+       WHEN regexp_full_match(trim(DispenseDate), '[0-9]{2}/[0-9]{2}/[0-9]{4}') THEN TRY_STRPTIME(trim(DispenseDate), '%m/%d/%Y')::DATE
+  END AS dispensed,
+  CASE WHEN regexp_full_match(trim(PaidAmount), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') THEN TRY_CAST(trim(PaidAmount) AS DECIMAL(18,4)) END AS paid,
+  CASE WHEN regexp_full_match(trim(Supply), '[+-]?[0-9]+') THEN TRY_CAST(trim(Supply) AS INTEGER) END AS days_supply,
+  coalesce(starts_with(upper(trim(ClaimStatus)), 'R'), false) AS is_reversal,
+  lower(trim(DrugName)) AS drug,
+  CASE WHEN regexp_full_match(trim(ClientID), '[+-]?[0-9]+') THEN TRY_CAST(trim(ClientID) AS INTEGER) END AS client_id,
+  TRY_CAST(HealthRecordKey AS INTEGER) AS health_record_key
+FROM fact_pharmacy_claims
+"""
