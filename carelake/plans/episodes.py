@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carelake.functions.parse import folded, upper_trim
-from carelake.plans.inputs import conformed, latest_versions
+from carelake.plans.inputs import CLAIM_DIAGNOSIS_SQL, EPISODES_SQL, LATEST_MEMBERS_SQL, conformed, latest_versions
 
 SUM_MONEY = T.DecimalType(28, 4)
 MEMBER = ["client_id", "health_record_key"]
@@ -98,3 +98,51 @@ def cancer_patient_count(spark: SparkSession, source_dir: str) -> DataFrame:
     return dx.join(places, MEMBER, "left").groupBy("client_id", "diag_code", "diag_group", "zip").agg(
         F.count_distinct("health_token_id").alias("patients")
     )
+
+
+# Reference SQL (DuckDB, over the raw extracts registered as views by table name).
+
+EPISODE_COST_VS_BASELINE_SQL = f"""
+SELECT cancer_type, year(ep_beg) AS start_year, count(*) AS episodes,
+       CAST(sum(actual_exp) FILTER (WHERE actual_exp IS NOT NULL AND baseline_price IS NOT NULL) AS DECIMAL(28,4)) AS actual,
+       CAST(sum(baseline_price) FILTER (WHERE actual_exp IS NOT NULL AND baseline_price IS NOT NULL) AS DECIMAL(28,4))
+         AS baseline,
+       CASE WHEN baseline <> 0 THEN CAST(actual AS DOUBLE) / CAST(baseline AS DOUBLE) END AS ratio,
+       count(*) FILTER (WHERE actual_exp > baseline_price) AS over_baseline
+FROM ({EPISODES_SQL}) GROUP BY ALL
+"""
+
+EPISODE_OVERLAPS_SQL = f"""
+SELECT ep_id, previous_ep_id, client_id, health_record_key, CAST(prev_end - ep_beg + 1 AS INTEGER) AS overlap_days
+FROM (SELECT *, lag(ep_id) OVER w AS previous_ep_id, lag(ep_end) OVER w AS prev_end
+      FROM ({EPISODES_SQL}) WHERE ep_beg IS NOT NULL AND ep_end IS NOT NULL
+      WINDOW w AS (PARTITION BY client_id, health_record_key ORDER BY ep_beg, ep_id))
+WHERE ep_beg <= prev_end
+"""
+
+EPISODE_GAPS_AND_RUNS_SQL = f"""
+SELECT client_id, health_record_key, min(ep_beg) AS run_start, max(ep_end) AS run_end, count(*) AS episodes
+FROM (SELECT *, sum(CASE WHEN reach IS NULL OR ep_beg > reach + 1 THEN 1 ELSE 0 END) OVER
+                  (PARTITION BY client_id, health_record_key ORDER BY ep_beg, ep_id ROWS UNBOUNDED PRECEDING) AS run
+      FROM (SELECT *, max(ep_end) OVER (PARTITION BY client_id, health_record_key ORDER BY ep_beg, ep_id
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach
+            FROM ({EPISODES_SQL}) WHERE ep_beg IS NOT NULL AND ep_end IS NOT NULL))
+GROUP BY client_id, health_record_key, run
+"""
+
+HEAT_MAP_BY_ZIP_CANCER_SQL = f"""
+SELECT e.client_name, trim(m.zip) AS zip, trim(m.city) AS city, upper(trim(m.state)) AS state, e.cancer_type,
+       count(DISTINCT e.health_record_key) AS patients
+FROM ({EPISODES_SQL}) e LEFT JOIN ({LATEST_MEMBERS_SQL}) m
+  ON e.client_id = m.client_id AND e.health_record_key = m.health_record_key
+GROUP BY ALL
+"""
+
+CANCER_PATIENT_COUNT_SQL = f"""
+SELECT d.client_id, replace(upper(trim(d.diag_code)), '.', '') AS diag_code, lower(trim(d.diag_group_desc)) AS diag_group,
+       trim(m.zip) AS zip, count(DISTINCT d.health_token_id) AS patients
+FROM ({CLAIM_DIAGNOSIS_SQL}) d LEFT JOIN ({LATEST_MEMBERS_SQL}) m
+  ON d.client_id = m.client_id AND d.health_record_key = m.health_record_key
+WHERE starts_with(replace(upper(trim(d.diag_code)), '.', ''), 'C')
+GROUP BY ALL
+"""

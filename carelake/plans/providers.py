@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelake.functions.parse import folded, npi_is_valid
-from carelake.plans.inputs import claim_lines, conformed
+from carelake.plans.inputs import CLAIM_LINES_SQL, PROVIDERS_SQL, claim_lines, conformed
 
 
 def providers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -77,3 +77,35 @@ def pcp_attribution(spark: SparkSession, source_dir: str,
     return ranked.where("_rn = 1").select(
         "client_id", "health_record_key", "rendering_provider_id", "visits", "total_visits"
     )
+
+
+# Reference SQL (DuckDB, over the raw extracts registered as views by table name).
+
+PROVIDER_MASTER_DEDUP_SQL = f"""
+SELECT target_provider_id, count(DISTINCT client_id) AS tenants, count(*) AS rows,
+       arg_max(national_provider_id, (target_created_date, provider_key)) AS npi,
+       trim(arg_max(primary_specialty, (target_created_date, provider_key))) AS specialty,
+       count(DISTINCT trim(national_provider_id)) > 1 AS npi_conflict
+FROM ({PROVIDERS_SQL}) WHERE target_provider_id IS NOT NULL GROUP BY ALL
+"""
+
+PROVIDER_SPECIALTY_MIX_SQL = f"""
+SELECT client_id, lower(regexp_replace(trim(speciality_desc), '\\s+', ' ', 'g')) AS specialty,
+       count(DISTINCT target_provider_id) AS providers
+FROM ({PROVIDERS_SQL}) GROUP BY ALL
+"""
+
+PCP_ATTRIBUTION_SQL = f"""
+WITH visits AS (
+  SELECT DISTINCT client_id, health_record_key, rendering_provider_id, service_from_date FROM ({CLAIM_LINES_SQL})
+  WHERE regexp_full_match(trim(procedure_code), '[0-9]{{5}}') AND CAST(trim(procedure_code) AS INTEGER) BETWEEN 99202 AND 99215
+    AND service_from_date BETWEEN DATE '2023-01-01' AND DATE '2024-12-31'
+    AND client_id IS NOT NULL AND health_record_key IS NOT NULL AND rendering_provider_id IS NOT NULL),
+per AS (SELECT client_id, health_record_key, rendering_provider_id, count(*) AS visits, max(service_from_date) AS last
+        FROM visits GROUP BY ALL)
+SELECT client_id, health_record_key, rendering_provider_id, visits, total_visits FROM (
+  SELECT *, row_number() OVER (PARTITION BY client_id, health_record_key
+                               ORDER BY visits DESC, last DESC, rendering_provider_id) AS rn,
+         sum(visits) OVER (PARTITION BY client_id, health_record_key) AS total_visits
+  FROM per) WHERE rn = 1
+"""
