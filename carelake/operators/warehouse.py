@@ -80,6 +80,21 @@ class Warehouse:
             writer = writer.partitionBy(spec.partition_by)
         writer.saveAsTable(self.qualified(spec.name))
 
+    def replace_tenants(self, df: DataFrame, spec: TableSpec, rebalance: bool = True) -> None:
+        """Reload the tenants present in ``df``: their partitions are replaced by its rows,
+        and every other tenant's partition is left as it is. Running the same full
+        extract twice leaves the table as after one run."""
+        if not spec.partition_by:
+            raise ValueError(f"{spec.name} is not partitioned; a reload needs tenant partitions")
+        table = self.qualified(spec.name)
+        columns = self.spark.table(table).columns
+        out = df.select(*spec.targets)
+        if rebalance:
+            out = out.hint("rebalance", spec.partition_by)
+        with session_conf(self.spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+            out.select(*columns).write.mode("overwrite").insertInto(table)
+        self.spark.catalog.refreshTable(table)
+
     def read(self, spec: TableSpec) -> DataFrame:
         """The table with its columns in declared order."""
         self.spark.catalog.refreshTable(self.qualified(spec.name))
@@ -105,16 +120,23 @@ def check_locations(source: str | None, target: str | None) -> None:
 
 def load_table(spark: SparkSession, spec: TableSpec, source: str, warehouse: Warehouse,
                fmt: str | None = None, cast: bool = True, on_error: str = "null",
-               rebalance: bool = True) -> DataFrame:
-    """Load one extract: read, conform, create database and table if absent, append.
+               rebalance: bool = True, mode: str = "append") -> DataFrame:
+    """Load one extract: read, conform, create database and table if absent, write.
 
-    Returns the table as read back. Loading the same extract again appends its rows again.
+    With ``mode="append"`` (the default) loading the same extract again appends its rows
+    again; with ``mode="replace_tenants"`` the tenants in the extract are reloaded and a
+    rerun changes nothing. Returns the table as read back.
     """
+    if mode not in ("append", "replace_tenants"):
+        raise ValueError("mode must be 'append' or 'replace_tenants'")
     check_locations(source, warehouse.location)
     df = conform(read_extract(spark, source, fmt), spec, cast=cast, on_error=on_error)
     warehouse.create_database()
     warehouse.create_table(spec)
-    warehouse.append(df, spec, rebalance=rebalance)
+    if mode == "append":
+        warehouse.append(df, spec, rebalance=rebalance)
+    else:
+        warehouse.replace_tenants(df, spec, rebalance=rebalance)
     return warehouse.read(spec)
 
 

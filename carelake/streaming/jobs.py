@@ -17,20 +17,23 @@ from pyspark.sql import types as T
 from carelake.functions.parse import upper_trim
 from carelake.operators.conform import conform
 from carelake.session import new_work_dir
+from carelake.spec import TableSpec
 from carelake.tables import get_spec
 
 SUM_MONEY = T.DecimalType(28, 4)
 
 
-def extract_stream(spark: SparkSession, folder: str, name: str, pattern: str = "*.parquet",
+def extract_stream(spark: SparkSession, folder: str, spec: TableSpec | str, pattern: str = "*.parquet",
                    files_per_batch: int | None = None) -> DataFrame:
-    """Parquet files of the extract ``name`` arriving in ``folder`` (those matching
-    ``pattern``), as a conformed stream. Files are taken oldest first."""
+    """Parquet files of an extract arriving in ``folder`` (those matching ``pattern``),
+    as a stream conformed to ``spec`` (a spec or a table name). Files are taken oldest
+    first."""
+    spec = get_spec(spec) if isinstance(spec, str) else spec
     schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return conform(reader.parquet(folder), get_spec(name))
+    return conform(reader.parquet(folder), spec)
 
 
 def landed_extract(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -130,3 +133,21 @@ def stream_admissions_per_hospital_day(spark: SparkSession, source_dir: str,
     return run_complete(admissions_aggregate(enc), work).select(
         "hospital", "admission_date", "admissions", "inpatient"
     )
+
+
+def load_new_files(spark: SparkSession, spec: TableSpec, folder: str, location: str, checkpoint: str,
+                   pattern: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
+    """Append to the table at ``location`` only the extract files in ``folder`` not loaded before.
+
+    Rows are conformed to ``spec`` and written by Spark's file sink, whose log and the
+    stream's checkpoint together commit each file exactly once: every run loads the
+    new arrivals and stops, and a run that fails midway is redone without doubling
+    rows. The table at ``location`` must be written only by this stream; readers see
+    exactly the committed files.
+    """
+    rows = extract_stream(spark, folder, spec, pattern=pattern, files_per_batch=files_per_batch)
+    writer = rows.writeStream.format("parquet").option("path", location).option("checkpointLocation", checkpoint)
+    if spec.partition_by:
+        writer = writer.partitionBy(spec.partition_by)
+    writer.trigger(availableNow=True).start().awaitTermination()
+    return spark.read.parquet(location).select(*spec.targets)
