@@ -33,13 +33,14 @@ def current_lines(lines: DataFrame) -> DataFrame:
 
     Per (client_id, claim_key, line_number) the row with the latest
     target_created_date wins, ties to the larger id; a verbatim repeat is the same
-    row and counts once. ``row_number() = 1`` lets Spark keep only each map task's
-    local winners before the shuffle.
+    row and counts once. Lines are distributed by claim, which also satisfies the
+    per-line window, so jobs that then aggregate per claim need no second shuffle.
     """
     w = Window.partitionBy("client_id", "claim_key", "line_number").orderBy(
         F.col("target_created_date").desc_nulls_last(), F.col("id").desc_nulls_last()
     )
-    return lines.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+    by_claim = lines.repartition("client_id", "claim_key")
+    return by_claim.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
 def latest_versions(members: DataFrame) -> DataFrame:
