@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -92,15 +92,14 @@ def load_all(spark: SparkSession, source_dir: str, root: str, database: str | No
         done = committed.get(name)
         if done is None:
             location = log.new_attempt(name)
-            seen = Observation(f"rows_{name}")
-            df = conform(read_extract(spark, extract_path(source_dir, name)), spec)
-            df = df.observe(seen, F.count(F.lit(1)).alias("rows"))
+            extract = read_extract(spark, extract_path(source_dir, name))
+            df = conform(extract, spec)
             if spec.partition_by:
                 writer = df.hint("rebalance", spec.partition_by).write.partitionBy(spec.partition_by)
             else:
                 writer = df.hint("rebalance").write
             writer.mode("errorifexists").parquet(location)
-            log.commit(name, location, seen.get["rows"])
+            log.commit(name, location, extract.count())
             if after_commit is not None:
                 after_commit(name)
             done = log.committed(name)
