@@ -36,7 +36,8 @@ def text_to_type(c: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.StringType):
         return blank_to_null(c)
     if isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
-        return F.when(t.rlike(INTEGER_TEXT), t.try_cast(dtype))
+        # try_cast accepts exactly an optional sign and ASCII digits within range.
+        return t.try_cast(dtype)
     if isinstance(dtype, T.DecimalType):
         return F.when(t.rlike(DECIMAL_TEXT), t.try_cast(dtype))
     if isinstance(dtype, (T.FloatType, T.DoubleType)):
@@ -49,7 +50,10 @@ def text_to_type(c: Column, dtype: T.DataType) -> Column:
         zoned = F.concat(base, F.when(offset == "", F.lit("Z")).otherwise(offset))
         return F.when(t.rlike(TIMESTAMP_TEXT), zoned.try_cast(dtype))
     if isinstance(dtype, T.BinaryType):
-        return F.when(t.rlike(HEX_TEXT), F.unhex(F.substring(t, 3, 1 << 30)))
+        # try_to_binary rejects non-hex digits; the prefix and an even digit count are checked here.
+        digits = F.substring(t, 3, 1 << 30)
+        well_formed = F.substring(t, 1, 2).isin("0x", "0X") & (F.length(digits) > 0) & (F.length(digits) % 2 == 0)
+        return F.when(well_formed, F.try_to_binary(digits, F.lit("hex")))
     raise ValueError(f"no conversion to {dtype.simpleString()}")
 
 
