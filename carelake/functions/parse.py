@@ -99,19 +99,18 @@ def npi_is_valid(c: Column) -> Column:
     of the prefix 80840 followed by its first nine digits."""
     t = F.trim(c)
     payload = F.concat(F.lit("80840"), F.substring(t, 1, 9))
-    digit_sum = F.aggregate(
-        F.sequence(F.lit(1), F.lit(14)),
-        F.lit(0),
-        lambda acc, i: acc + _luhn_term(F.element_at(F.split(payload, ""), i).cast("int"), i),
-    )
+    digit_sum = sum(_luhn_term(F.substring(payload, i, 1).cast("int"), 15 - i) for i in range(1, 15))
     check = (F.lit(10) - digit_sum % 10) % 10
     return t.rlike(r"^[0-9]{10}$") & (check == F.substring(t, 10, 1).cast("int"))
 
 
-def _luhn_term(d: Column, i: Column) -> Column:
-    doubled = d * 2
-    return F.when((F.lit(15) - i) % 2 == 1,
-                  F.when(doubled > 9, doubled - 9).otherwise(doubled)).otherwise(d)
+def _luhn_term(d: Column, position_from_right: int) -> Column:
+    """A digit's Luhn contribution: every other digit from the right, starting with the
+    rightmost, is doubled and its digits summed."""
+    if position_from_right % 2 == 1:
+        doubled = d * 2
+        return F.when(doubled > 9, doubled - 9).otherwise(doubled)
+    return d
 
 
 # Letters whose full Unicode case folding differs from lower-casing them.

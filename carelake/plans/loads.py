@@ -165,10 +165,9 @@ def failed_conversions(raw: DataFrame, name: str) -> DataFrame:
                                 raw[h].cast("string").alias("raw_value")))
         for target, type_name, h, _, failed in _conversion_checks(raw, name) if h is not None
     ]
-    found = raw.select(raw[hash_col].cast("string").alias("row_hash"),
-                       F.filter(F.array(*failures), lambda x: x.isNotNull()).alias("f"))
-    return found.where(F.size("f") > 0).select(
-        F.lit(name).alias("table_name"), "row_hash", F.inline("f")
+    found = raw.select(raw[hash_col].cast("string").alias("row_hash"), F.inline(F.array(*failures)))
+    return found.where(F.col("target_column").isNotNull()).select(
+        F.lit(name).alias("table_name"), "row_hash", "target_column", "target_type", "raw_value"
     )
 
 
