@@ -85,7 +85,10 @@ def readmission_features(spark: SparkSession, source_dir: str) -> DataFrame:
     stays = with_readmission(inpatient_stays(encounters(spark, source_dir)))
     day = F.datediff("admission_date", F.lit("1970-01-01"))
     prior_year = Window.partitionBy(*MEMBER).orderBy(day).rangeBetween(-365, -1)
-    stays = stays.withColumn("prior_stays", F.count(F.lit(1)).over(prior_year))
+    per_day = stays.groupBy(*MEMBER, "admission_date").agg(F.count(F.lit(1)).alias("n"))
+    prior = per_day.select(*MEMBER, "admission_date",
+                           F.coalesce(F.sum("n").over(prior_year), F.lit(0)).alias("prior_stays"))
+    stays = stays.join(prior, [*MEMBER, "admission_date"], "left")
     members = latest_versions(conformed(spark, source_dir, "beneficiary_details")).select(*MEMBER, "dob", "sex")
     paid = (
         current_lines(claim_lines(spark, source_dir))
