@@ -109,3 +109,19 @@ SELECT client_id, health_record_key, rendering_provider_id, visits, total_visits
          sum(visits) OVER (PARTITION BY client_id, health_record_key) AS total_visits
   FROM per) WHERE rn = 1
 """
+
+PROVIDER_NPI_VALIDATION_SQL = f"""
+SELECT provider_key, target_provider_id, client_id, national_provider_id, reason FROM (
+  SELECT *, CASE
+    WHEN coalesce(trim(national_provider_id), '') = '' THEN 'missing'
+    WHEN NOT regexp_full_match(trim(national_provider_id), '[0-9]{{10}}') THEN 'format'
+    WHEN (10 - list_sum(list_transform(range(14), lambda i:
+            CASE WHEN i % 2 = 0
+                 THEN (2 * CAST(substr('80840' || substr(trim(national_provider_id), 1, 9), 14 - i, 1) AS INTEGER)) % 10
+                      + (2 * CAST(substr('80840' || substr(trim(national_provider_id), 1, 9), 14 - i, 1) AS INTEGER)) // 10
+                 ELSE CAST(substr('80840' || substr(trim(national_provider_id), 1, 9), 14 - i, 1) AS INTEGER) END)) % 10) % 10
+         <> CAST(substr(trim(national_provider_id), 10, 1) AS INTEGER) THEN 'check_digit'
+  END AS reason
+  FROM ({PROVIDERS_SQL})
+) WHERE reason IS NOT NULL
+"""
