@@ -20,18 +20,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or stage intermediate tables write under it, so that every
-    executor sees the files and a lost executor loses nothing.
+    executor sees the files and a lost executor loses nothing. When the setting is
+    absent, a folder under the session's warehouse location (``spark.sql.warehouse.dir``,
+    where the catalog keeps its tables) is named instead.
     """
     sc = spark.sparkContext
-    path = sc.getCheckpointDir()
+    path = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not path:
-        path = sc.getConf().get("spark.checkpoint.dir", None)
-        if path:
-            sc.setCheckpointDir(path)
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a folder that all executors share"
-        )
+        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 
