@@ -103,14 +103,14 @@ def claims_without_diagnosis(spark: SparkSession, source_dir: str) -> DataFrame:
     """Claims of the claim-line feed with no row in the diagnosis feed."""
     lines = claim_lines(spark, source_dir).where(F.col("claim_key").isNotNull())
     per_claim = lines.groupBy("client_id", "claim_key").agg(F.count(F.lit(1)).alias("lines"))
-    diag_keys = conformed(spark, source_dir, "claim_diagnosis").select("client_id", "claim_key")
+    diag_keys = conformed(spark, source_dir, "claim_diagnosis").select("client_id", "claim_key").distinct()
     return per_claim.join(diag_keys, ["client_id", "claim_key"], "left_anti")
 
 
 def orphan_diagnoses(spark: SparkSession, source_dir: str) -> DataFrame:
     """Diagnosis rows whose claim never reached the claim-line feed."""
     diags = conformed(spark, source_dir, "claim_diagnosis")
-    claim_keys = claim_lines(spark, source_dir).select("client_id", "claim_key")
+    claim_keys = claim_lines(spark, source_dir).select("client_id", "claim_key").distinct()
     return diags.join(claim_keys, ["client_id", "claim_key"], "left_anti").select(
         "claim_key", "client_id", "diag_identifier", "diag_code", "hash_bytes_sha"
     )
