@@ -76,3 +76,38 @@ def test_fuzzy_matching_links_typo_across_tenants(spark, scratch):
         lambda t: t.splitlines())).write.parquet(f"{scratch}/src/beneficiary_details.parquet")
     got = {(r[0], r[1], r[2], r[3]) for r in models.fuzzy_member_matching(spark, f"{scratch}/src").collect()}
     assert got == {(101, 1, 102, 2), (101, 4, 102, 2)}
+
+
+def test_readmission_model_learns_planted_rule(spark, scratch):
+    # Made-up inpatient stays for the test: members discharged to "HOME HEALTH" come
+    # back within two weeks, others a year later; a few rows carry odd or missing values.
+    import random
+    rnd = random.Random(5)
+    rows, stay_id = [], 1
+    for member in range(1, 601):
+        risky = member % 2 == 0
+        day = 1 + rnd.randrange(500)
+        for _ in range(4):
+            start = __import__("datetime").date(2021, 1, 1) + __import__("datetime").timedelta(days=day)
+            end = start + __import__("datetime").timedelta(days=3)
+            rows.append((stay_id, member, "IP", "GENERAL", start.isoformat(), end.isoformat(),
+                         "HOME HEALTH" if risky else rnd.choice(["HOME", "SNF", None]), "101",
+                         rnd.choice(["1000.00", "N/A", None])))
+            stay_id += 1
+            day += (10 if risky else 365)
+    schema = ("HOSPITALIZATION_ID long, HEALTHRECORDKEY long, HOSPITALIZATION_TYPE_CODE string, HOSPITALNAME string, "
+              "ADMISSION_DATE string, DISCHARGE_DATE string, DISCHARGE_DISPOSITION string, ClientID string, "
+              "TOTAL_CHARGES string")
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/encounter_details.parquet")
+    spark.createDataFrame([], "ClaimKey long, ClientID string, HealthRecordKey long, PaidAmount string, "
+                              "ServiceFromDate string, TargetCreatedDate string, ID long, LineNumber string"
+                          ).write.parquet(f"{scratch}/fact_medical_claims.parquet")
+    spark.createDataFrame([], "healthrecordkey long, clientID string, dob string, sex string, UPDATED_DATE string, "
+                              "TargetCreatedDate string, HashBytesSHA string"
+                          ).write.parquet(f"{scratch}/beneficiary_details.parquet")
+    scored = models.readmission_risk_model(spark, scratch, cutoff="2021-10-01")
+    test = scored.where("split = 'test'")
+    assert test.where("readmitted").count() > 0 and test.where("NOT readmitted").count() > 0
+    # A risky member's last stay has no readmission yet looks like the others, so a
+    # perfect use of the planted signal scores about 0.9 here.
+    assert _auc(test, "readmitted", "readmission_probability") > 0.85

@@ -2,6 +2,7 @@
 counting a row twice."""
 
 import os
+import shutil
 
 from pyspark.sql import functions as F
 
@@ -31,7 +32,7 @@ def _split_extract(spark, source, target, parts):
 
 def _land(staged, folder, i):
     files = [f for f in os.listdir(staged[i]) if f.endswith(".parquet")]
-    os.rename(f"{staged[i]}/{files[0]}", f"{folder}/part-{i}.parquet")
+    shutil.copyfile(f"{staged[i]}/{files[0]}", f"{folder}/part-{i}.parquet")
 
 
 def _sorted(df):
