@@ -144,9 +144,11 @@ def erase_rows(warehouse: Warehouse, spec: TableSpec, keys: DataFrame, column: s
     """Delete in place every row whose ``column`` value appears in ``keys``.
 
     Only tenant partitions holding such rows are rewritten: their remaining rows are
-    staged under the warehouse, then swapped in with a dynamic partition overwrite.
-    A partition left with no rows is overwritten with nothing. Other partitions and
-    their files are not touched.
+    staged under the warehouse, then swapped in with a dynamic partition overwrite,
+    and a partition left with no rows is overwritten with nothing. Other partitions
+    and their files are not touched. (A NULL-tenant partition cannot be named in a
+    static overwrite, so when it loses every row the whole table is rewritten from a
+    staged copy instead; the other rows are unchanged.)
     """
     spark = warehouse.spark
     part = spec.partition_by
@@ -162,20 +164,32 @@ def erase_rows(warehouse: Warehouse, spec: TableSpec, keys: DataFrame, column: s
     in_affected = F.col(part).isin([a for a in affected if a is not None])
     if None in affected:
         in_affected = in_affected | F.col(part).isNull()
-    keep = current.where(in_affected).join(doomed, current[column] == doomed["_key"], "left_anti")
     stage = f"{warehouse.location}/_staging/{spec.name}-{uuid.uuid4().hex[:12]}"
+    keep = current.where(in_affected).join(doomed, current[column] == doomed["_key"], "left_anti")
     keep.write.mode("errorifexists").partitionBy(part).parquet(stage)
     staged = spark.read.schema(current.schema).parquet(stage)
     remaining = {r[part] for r in staged.select(part).distinct().collect()}
+    if None in affected and None not in remaining:
+        whole = f"{stage}-all"
+        current.join(doomed, current[column] == doomed["_key"], "left_anti").write.partitionBy(part).parquet(whole)
+        with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "static"):
+            spark.read.schema(current.schema).parquet(whole).select(*current.columns).write.mode(
+                "overwrite").insertInto(table)
+        spark.catalog.refreshTable(table)
+        return
     with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
         staged.select(*current.columns).write.mode("overwrite").insertInto(table)
     others = [c for c in current.columns if c != part]
-    for value in affected:
-        if value not in remaining and value is not None:
+    emptied = [v for v in affected if v not in remaining]
+    if emptied:
+        nothing = f"_no_rows_{uuid.uuid4().hex[:12]}"
+        spark.createDataFrame([], current.select(*others).schema).createOrReplaceTempView(nothing)
+        for value in emptied:
             spark.sql(
                 f"INSERT OVERWRITE TABLE {table} PARTITION ({_quote(part)} = {_sql_literal(value)}) "
-                f"SELECT {', '.join(_quote(c) for c in others)} FROM {table} WHERE false"
+                f"SELECT {', '.join(_quote(c) for c in others)} FROM {nothing}"
             )
+        spark.catalog.dropTempView(nothing)
     spark.catalog.refreshTable(table)
 
 

@@ -173,3 +173,29 @@ def test_pruned_read(spark, sf001):
     df = conform(read_extract(spark, f"{sf001}/fact_medical_claims.parquet"), get_spec("fact_medical_claims"))
     plan = df.select("client_id", "paid_amount")._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<PaidAmount:string,ClientID:string>" in plan
+
+
+def test_erase_rewrites_only_affected_partitions(spark, scratch):
+    from carelake.operators.warehouse import erase_rows
+    # Made-up referral rows for the test; tenant 8 loses every row, tenant 9 none.
+    path = write_csv(f"{scratch}/e.csv",
+                     "ClientID,NPI,HealthTokenID\n7,1,0x01\n7,2,0x02\n8,3,0x01\n9,4,0x03\n,5,0x02\n")
+    wh = Warehouse(spark, "erase_test", f"{scratch}/warehouse")
+    load_table(spark, REFERRALS, path, wh)
+    untouched = wh.read(REFERRALS).where("client_id = 9 OR client_id IS NULL").inputFiles()
+    tokens = spark.createDataFrame([(bytearray(b"\x01"),)], "health_token_id binary")
+    erase_rows(wh, REFERRALS, tokens, "health_token_id")
+    rows = sorted((r["client_id"] or 0, r["npi"]) for r in wh.read(REFERRALS).collect())
+    assert rows == [(0, "5"), (7, "2"), (9, "4")]
+    assert sorted(wh.read(REFERRALS).where("client_id = 9 OR client_id IS NULL").inputFiles()) == sorted(untouched)
+
+
+def test_erase_empties_null_tenant(spark, scratch):
+    from carelake.operators.warehouse import erase_rows
+    # Made-up referral rows for the test; the NULL tenant loses its only row.
+    path = write_csv(f"{scratch}/n.csv", "ClientID,NPI,HealthTokenID\n7,1,0x01\n7,2,0x02\n,5,0x01\n")
+    wh = Warehouse(spark, "erase_null_test", f"{scratch}/warehouse")
+    load_table(spark, REFERRALS, path, wh)
+    tokens = spark.createDataFrame([(bytearray(b"\x01"),)], "health_token_id binary")
+    erase_rows(wh, REFERRALS, tokens, "health_token_id")
+    assert [(r["client_id"], r["npi"]) for r in wh.read(REFERRALS).collect()] == [(7, "2")]
