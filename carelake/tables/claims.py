@@ -2,7 +2,7 @@
 
 Each spec lists, one column per line and in declared order, the source header as the
 feed sends it, the warehouse column name and its declared type. These names are the
-warehouse's data contract, misspellings included, so they are stated literally.
+warehouse's published column names, misspellings included, so they are stated literally.
 """
 from carelake.spec import table
 
