@@ -162,12 +162,12 @@ def member_cost_segments(spark: SparkSession, source_dir: str, k: int = 4, seed:
         KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed),
     ])
     clustered = pipeline.fit(logged).transform(logged)
-    cost_rank = clustered.groupBy("cluster").agg(
-        F.avg(F.col("medical_paid") + F.col("pharmacy_paid")).alias("_cost"))
-    order = Window.orderBy("_cost", "cluster")
-    segments = cost_rank.select("cluster", (F.row_number().over(order) - 1).alias("segment"))
-    return clustered.join(segments, "cluster").select(
-        *MEMBER, F.col("segment").cast("int").alias("segment"),
+    # Number segments by mean cost; there are only k clusters to order.
+    costs = clustered.groupBy("cluster").agg(F.avg(F.col("medical_paid") + F.col("pharmacy_paid")).alias("c"))
+    order = sorted(costs.collect(), key=lambda r: (r["c"], r["cluster"]))
+    segment = F.create_map(*[x for i, r in enumerate(order) for x in (F.lit(r["cluster"]), F.lit(i))])
+    return clustered.select(
+        *MEMBER, segment[F.col("cluster")].cast("int").alias("segment"),
         *[F.col(c) for c in numeric],
     )
 
