@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,20 +109,26 @@ def load_all(spark: SparkSession, source_dir: str, root: str, database: str | No
         wh.create_table(spec, location=done["location"])
         if spec.partition_by:
             spark.sql(f"ALTER TABLE {wh.qualified(name)} RECOVER PARTITIONS")
-    rows = []
+    stats = []
     for name in names:
         spec = get_spec(name)
-        table = wh.read(spec)
-        stats = table.agg(
+        partitions = tenant_partitions(spec.partition_by) if spec.partition_by else F.lit(0)
+        stats.append(wh.read(spec).agg(
+            F.lit(name).alias("table_name"),
+            F.lit(committed[name]["rows_in_extract"]).cast("bigint").alias("rows_in_extract"),
             F.count(F.lit(1)).alias("rows_in_table"),
-            (F.count_distinct(spec.partition_by) + F.max(F.col(spec.partition_by).isNull().cast("int"))
-             if spec.partition_by else F.lit(0)).alias("partitions"),
-        ).select(F.lit(name).alias("table_name"), "rows_in_table", F.coalesce("partitions", F.lit(0)).alias("partitions"))
-        rows.append(stats.withColumn("rows_in_extract", F.lit(committed[name]["rows_in_extract"]).cast("bigint")))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out.select("table_name", "rows_in_extract", "rows_in_table", F.col("partitions").cast("bigint"))
+            F.coalesce(partitions, F.lit(0)).cast("bigint").alias("partitions"),
+        ))
+    return union_all(stats)
+
+
+def tenant_partitions(column: str) -> Column:
+    """The number of distinct tenant values, NULL counting as one."""
+    return F.count_distinct(column) + F.max(F.col(column).isNull().cast("int"))
+
+
+def union_all(frames: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, frames)
 
 
 def load_all_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -177,10 +184,7 @@ def quarantine_failed_conversions(spark: SparkSession, source_dir: str,
     folder beside the loaded tables and returned as read back."""
     work = work_dir or new_work_dir(spark, "quarantine")
     parts = [failed_conversions(read_extract(spark, extract_path(source_dir, n)), n) for n in HASHED_EXTRACTS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    out = out.dropDuplicates(["table_name", "row_hash", "target_column"])
+    out = union_all(parts).dropDuplicates(["table_name", "row_hash", "target_column"])
     out.write.mode("errorifexists").partitionBy("table_name").parquet(f"{work}/quarantine")
     return spark.read.parquet(f"{work}/quarantine").select(
         "table_name", "row_hash", "target_column", "target_type", "raw_value"
@@ -210,11 +214,7 @@ def profile_extract(raw: DataFrame, name: str) -> DataFrame:
 
 def load_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Profile all eleven extracts against their specs."""
-    parts = [profile_extract(read_extract(spark, extract_path(source_dir, n)), n) for n in EXTRACTS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all([profile_extract(read_extract(spark, extract_path(source_dir, n)), n) for n in EXTRACTS])
 
 
 def drift_rows(headers: list[str], name: str) -> list[tuple[str, str, str]]:
@@ -282,10 +282,7 @@ def partition_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
         parts.append(wh.partition_counts(get_spec(n)).select(
             F.lit(n).alias("table_name"), F.col("client_id").cast("string").alias("client_id"), "rows"
         ))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)
 
 
 def positional_mapping_of(name: str) -> tuple[list[str], list[tuple[str, str]]]:

@@ -150,4 +150,5 @@ def load_new_files(spark: SparkSession, spec: TableSpec, folder: str, location:
     if spec.partition_by:
         writer = writer.partitionBy(spec.partition_by)
     writer.trigger(availableNow=True).start().awaitTermination()
-    return spark.read.parquet(location).select(*spec.targets)
+    # The declared schema keeps a text tenant key text when partition values look numeric.
+    return spark.read.schema(spec.schema).parquet(location).select(*spec.targets)
