@@ -219,3 +219,32 @@ SELECT DISTINCT ON (HashBytesSHA) *,
   TRY_CAST(HealthRecordKey AS INTEGER) AS health_record_key
 FROM fact_pharmacy_claims
 """
+
+
+def _sql_float(col: str) -> str:
+    return (f"(CASE WHEN regexp_full_match(trim({col}), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+            f"THEN TRY_CAST(trim({col}) AS FLOAT) END)")
+
+
+def spec_select_sql(name: str) -> str:
+    """DuckDB SELECT of every declared column of ``name``, converted by the load rules from
+    an extract (a view named ``name``) whose headers are exactly the declared ones."""
+    from carelake.tables import get_spec
+
+    cols = []
+    for c in get_spec(name).columns:
+        text = f'CAST("{c.source}" AS VARCHAR)'
+        kind = c.type_name.split("(")[0]
+        expr = {
+            "string": _sql_str(text),
+            "int": _sql_int(text, "INTEGER"),
+            "bigint": _sql_int(text, "BIGINT"),
+            "smallint": _sql_int(text, "SMALLINT"),
+            "float": _sql_float(text),
+            "decimal": _sql_dec(text),
+            "date": _sql_date(text),
+            "timestamp": _sql_ts(text),
+            "binary": _sql_bin(text),
+        }[kind]
+        cols.append(f"{expr} AS {c.target}")
+    return "SELECT " + ",\n       ".join(cols) + f"\nFROM {name}"

@@ -13,6 +13,7 @@ from carelake.functions.convert import present, value_to_type
 from carelake.operators.commit_log import CommitLog
 from carelake.operators.conform import apply_mapping, conform
 from carelake.operators.warehouse import Warehouse, erase_rows, load_table
+from carelake.plans.inputs import spec_select_sql
 from carelake.session import new_name, new_work_dir
 from carelake.sources.extract import extract_path, fold_header, read_extract, resolve_headers, unused_headers
 from carelake.tables import EXTRACTS, get_spec
@@ -327,3 +328,17 @@ def erase_members(spark: SparkSession, source_dir: str, tokens: DataFrame | None
         after = wh.read(get_spec(n)).count()
         rows.append((n, before[n], before[n] - after, after))
     return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_removed bigint, rows_after bigint")
+
+
+# Reference SQL (DuckDB, over the raw extracts registered as views by table name): the
+# table after one load, for the extracts that send exactly the declared headers.
+LOAD_CLAIM_DIAGNOSIS_SQL = spec_select_sql("claim_diagnosis")
+LOAD_FACT_PHARMACY_CLAIMS_SQL = spec_select_sql("fact_pharmacy_claims")
+LOAD_BENEFICIARY_DETAILS_SQL = spec_select_sql("beneficiary_details")
+LOAD_PROVIDER_SQL = spec_select_sql("provider")
+LOAD_ENCOUNTER_DETAILS_SQL = spec_select_sql("encounter_details")
+LOAD_MEASURE_HIGH_BP_CODE_SQL = spec_select_sql("measure_high_bp_code")
+LOAD_MEASURE_HEALTH_TRACKER_HBA1C_CODE_SQL = spec_select_sql("measure_health_tracker_hba1c_code")
+LOAD_EPISODES_SQL = spec_select_sql("episodes")
+LOAD_DIM_DX_GROUP_SQL = spec_select_sql("dim_dx_group")
+APPLY_POSITIONAL_MAPPING_SQL = LOAD_EPISODES_SQL
