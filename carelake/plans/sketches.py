@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carelake.plans.inputs import claim_lines, total_of
+from carelake.plans.inputs import CLAIM_LINES_SQL, claim_lines, total_of
 
 MONEY = T.DecimalType(18, 4)
 
@@ -53,3 +53,12 @@ def heavy_hitter_providers(spark: SparkSession, source_dir: str, min_share: floa
         "rendering_provider_id"
     ).agg(F.count(F.lit(1)).alias("lines"))
     return per_provider.where(F.col("lines") >= F.lit(min_share) * all_lines)
+
+
+# Reference SQL (DuckDB, over the raw extracts registered as views by table name).
+
+HEAVY_HITTER_PROVIDERS_SQL = f"""
+WITH lines AS ({CLAIM_LINES_SQL})
+SELECT rendering_provider_id, count(*) AS lines FROM lines WHERE rendering_provider_id IS NOT NULL
+GROUP BY ALL HAVING count(*) >= 0.01 * (SELECT count(*) FROM lines)
+"""

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from carelake.functions.parse import upper_trim
 from carelake.operators.conform import conform
 from carelake.session import new_work_dir
+from carelake.plans.inputs import CLAIM_LINES_SQL, ENCOUNTERS_SQL
 from carelake.spec import TableSpec
 from carelake.tables import get_spec
 
@@ -152,3 +153,26 @@ def load_new_files(spark: SparkSession, spec: TableSpec, folder: str, location:
     writer.trigger(availableNow=True).start().awaitTermination()
     # The declared schema keeps a text tenant key text when partition values look numeric.
     return spark.read.schema(spec.schema).parquet(location).select(*spec.targets)
+
+
+# Reference SQL (DuckDB, over the raw extracts registered as views by table name): the
+# final results once every row has arrived.
+
+STREAM_PAID_BY_CLIENT_DAY_SQL = f"""
+SELECT client_id, paid_date, count(*) AS lines, CAST(sum(paid_amount) AS DECIMAL(28,4)) AS paid_amount
+FROM (SELECT DISTINCT ON (hash_bytes_sha) * FROM ({CLAIM_LINES_SQL})) GROUP BY ALL
+"""
+
+STREAM_LATE_CLAIMS_MONITOR_SQL = f"""
+SELECT client_id, CAST(date_trunc('month', timezone('UTC', target_created_date)) AS DATE) AS arrival_month,
+       count(*) AS lines,
+       count(*) FILTER (WHERE CAST(timezone('UTC', target_created_date) AS DATE) - service_from_date > 180) AS late_lines,
+       CAST(max(CAST(timezone('UTC', target_created_date) AS DATE) - service_from_date) AS INTEGER) AS max_delay_days
+FROM ({CLAIM_LINES_SQL}) WHERE target_created_date IS NOT NULL AND service_from_date IS NOT NULL GROUP BY ALL
+"""
+
+STREAM_ADMISSIONS_PER_HOSPITAL_DAY_SQL = f"""
+SELECT upper(trim(hospital_name)) AS hospital, admission_date, count(*) AS admissions,
+       count(*) FILTER (WHERE upper(trim(hospitalization_type_code)) = 'IP') AS inpatient
+FROM ({ENCOUNTERS_SQL}) WHERE admission_date IS NOT NULL GROUP BY ALL
+"""
