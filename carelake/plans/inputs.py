@@ -248,3 +248,17 @@ def spec_select_sql(name: str) -> str:
         }[kind]
         cols.append(f"{expr} AS {c.target}")
     return "SELECT " + ",\n       ".join(cols) + f"\nFROM {name}"
+
+
+def sql_conversion(name: str, target: str) -> str:
+    """DuckDB expression converting the extract column feeding ``target`` of ``name``."""
+    from carelake.tables import get_spec
+
+    c = get_spec(name).column(target)
+    text = f'CAST("{c.source}" AS VARCHAR)'
+    return {
+        "string": _sql_str, "float": _sql_float, "decimal": _sql_dec, "date": _sql_date,
+        "timestamp": _sql_ts, "binary": _sql_bin,
+        "int": lambda t: _sql_int(t, "INTEGER"), "bigint": lambda t: _sql_int(t, "BIGINT"),
+        "smallint": lambda t: _sql_int(t, "SMALLINT"),
+    }[c.type_name.split("(")[0]](text)

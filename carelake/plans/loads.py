@@ -13,7 +13,7 @@ from carelake.functions.convert import present, value_to_type
 from carelake.operators.commit_log import CommitLog
 from carelake.operators.conform import apply_mapping, conform
 from carelake.operators.warehouse import Warehouse, erase_rows, load_table
-from carelake.plans.inputs import spec_select_sql
+from carelake.plans.inputs import spec_select_sql, sql_conversion
 from carelake.session import new_name, new_work_dir
 from carelake.sources.extract import extract_path, fold_header, read_extract, resolve_headers, unused_headers
 from carelake.tables import EXTRACTS, get_spec
@@ -342,3 +342,52 @@ LOAD_MEASURE_HEALTH_TRACKER_HBA1C_CODE_SQL = spec_select_sql("measure_health_tra
 LOAD_EPISODES_SQL = spec_select_sql("episodes")
 LOAD_DIM_DX_GROUP_SQL = spec_select_sql("dim_dx_group")
 APPLY_POSITIONAL_MAPPING_SQL = LOAD_EPISODES_SQL
+
+
+
+def _quarantine_branches() -> str:
+    branches = []
+    for name in HASHED_EXTRACTS:
+        spec = get_spec(name)
+        hash_header = spec.column("hash_bytes_sha").source
+        for c in spec.columns:
+            if c.type_name == "string":
+                continue
+            text = f'CAST("{c.source}" AS VARCHAR)'
+            branches.append(
+                f"SELECT '{name}' AS table_name, CAST(\"{hash_header}\" AS VARCHAR) AS row_hash, "
+                f"'{c.target}' AS target_column, '{c.type_name}' AS target_type, {text} AS raw_value "
+                f"FROM {name} WHERE coalesce(trim({text}), '') <> '' AND {sql_conversion(name, c.target)} IS NULL"
+            )
+    return "\nUNION ALL\n".join(branches)
+
+
+QUARANTINE_FAILED_CONVERSIONS_SQL = f"""
+SELECT DISTINCT ON (table_name, row_hash, target_column) * FROM (
+{_quarantine_branches()}
+)
+"""
+
+PARTITION_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS table_name, CAST({sql_conversion(n, 'client_id')} AS VARCHAR) AS client_id, count(*) AS rows "
+    f"FROM {n} GROUP BY 2"
+    for n in PARTITIONED_EXTRACTS
+)
+
+LOAD_ALL_EXTRACTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS table_name, count(*) AS rows_in_extract, count(*) AS rows_in_table, "
+    + (f"count(DISTINCT {sql_conversion(n, 'client_id')}) + max(CASE WHEN {sql_conversion(n, 'client_id')} IS NULL "
+       f"THEN 1 ELSE 0 END) AS partitions " if get_spec(n).partition_by else "0 AS partitions ")
+    + f"FROM {n}"
+    for n in EXTRACTS
+)
+
+# The erasure request lists every member token whose last hex digit is 0, so a row is
+# removed exactly when its own token ends in 0.
+ERASE_MEMBERS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS table_name, count(*) AS rows_before, "
+    f"count(*) FILTER (WHERE lower(right(hex({sql_conversion(n, 'health_token_id')}), 1)) = '0') AS rows_removed, "
+    f"count(*) - count(*) FILTER (WHERE lower(right(hex({sql_conversion(n, 'health_token_id')}), 1)) = '0') "
+    f"AS rows_after FROM {n}"
+    for n in MEMBER_EXTRACTS
+)
