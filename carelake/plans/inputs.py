@@ -226,14 +226,20 @@ def _sql_float(col: str) -> str:
             f"THEN TRY_CAST(trim({col}) AS FLOAT) END)")
 
 
-def spec_select_sql(name: str) -> str:
+def spec_select_sql(name: str, feed_headers: dict[str, str | None] | None = None) -> str:
     """DuckDB SELECT of every declared column of ``name``, converted by the load rules from
-    an extract (a view named ``name``) whose headers are exactly the declared ones."""
+    an extract (a view named ``name``). Headers are the declared ones unless
+    ``feed_headers`` names the header a feed sends for a target (None: not sent)."""
     from carelake.tables import get_spec
 
+    feed_headers = feed_headers or {}
     cols = []
     for c in get_spec(name).columns:
-        text = f'CAST("{c.source}" AS VARCHAR)'
+        header = feed_headers.get(c.target, c.source)
+        if header is None:
+            cols.append(f"CAST(NULL AS {_DUCKDB_TYPES[c.type_name.split('(')[0]]}) AS {c.target}")
+            continue
+        text = f'CAST("{header}" AS VARCHAR)'
         kind = c.type_name.split("(")[0]
         expr = {
             "string": _sql_str(text),
@@ -250,6 +256,12 @@ def spec_select_sql(name: str) -> str:
     return "SELECT " + ",\n       ".join(cols) + f"\nFROM {name}"
 
 
+_DUCKDB_TYPES = {
+    "string": "VARCHAR", "int": "INTEGER", "bigint": "BIGINT", "smallint": "SMALLINT", "float": "FLOAT",
+    "decimal": "DECIMAL(18,4)", "date": "DATE", "timestamp": "TIMESTAMPTZ", "binary": "BLOB",
+}
+
+
 def sql_conversion(name: str, target: str) -> str:
     """DuckDB expression converting the extract column feeding ``target`` of ``name``."""
     from carelake.tables import get_spec

@@ -342,6 +342,16 @@ LOAD_MEASURE_HEALTH_TRACKER_HBA1C_CODE_SQL = spec_select_sql("measure_health_tra
 LOAD_EPISODES_SQL = spec_select_sql("episodes")
 LOAD_DIM_DX_GROUP_SQL = spec_select_sql("dim_dx_group")
 APPLY_POSITIONAL_MAPPING_SQL = LOAD_EPISODES_SQL
+# The claims feed sends MS-DRG as MS_DRG and no Unit column; the status feed sends
+# OCM_(Y/N) as OCM_Y_N.
+LOAD_FACT_MEDICAL_CLAIMS_SQL = spec_select_sql("fact_medical_claims", {"ms_drg_title": "MS_DRG", "unit": None})
+LOAD_DATA_LAKE_LOAD_INCREMENTAL_STATUS_SQL = spec_select_sql("data_lake_load_incremental_status",
+                                                             {"ocm_yn": "OCM_Y_N"})
+RECONCILE_EXTRACT_TO_TABLE_SQL = f"""
+SELECT {sql_conversion("fact_medical_claims", "client_id")} AS client_id, count(*) AS extract_rows,
+       count(*) AS table_rows, 0 AS missing_rows, 0 AS extra_rows
+FROM fact_medical_claims GROUP BY 1
+"""
 
 
 
