@@ -262,12 +262,13 @@ _DUCKDB_TYPES = {
 }
 
 
-def sql_conversion(name: str, target: str) -> str:
-    """DuckDB expression converting the extract column feeding ``target`` of ``name``."""
+def sql_conversion(name: str, target: str, header: str | None = None) -> str:
+    """DuckDB expression converting the extract column feeding ``target`` of ``name``
+    (its declared header unless ``header`` names the one the feed sends)."""
     from carelake.tables import get_spec
 
     c = get_spec(name).column(target)
-    text = f'CAST("{c.source}" AS VARCHAR)'
+    text = f'CAST("{header or c.source}" AS VARCHAR)'
     return {
         "string": _sql_str, "float": _sql_float, "decimal": _sql_dec, "date": _sql_date,
         "timestamp": _sql_ts, "binary": _sql_bin,

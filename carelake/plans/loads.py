@@ -345,8 +345,7 @@ APPLY_POSITIONAL_MAPPING_SQL = LOAD_EPISODES_SQL
 # The claims feed sends MS-DRG as MS_DRG and no Unit column; the status feed sends
 # OCM_(Y/N) as OCM_Y_N.
 LOAD_FACT_MEDICAL_CLAIMS_SQL = spec_select_sql("fact_medical_claims", {"ms_drg_title": "MS_DRG", "unit": None})
-LOAD_DATA_LAKE_LOAD_INCREMENTAL_STATUS_SQL = spec_select_sql("data_lake_load_incremental_status",
-                                                             {"ocm_yn": "OCM_Y_N"})
+LOAD_DATA_LAKE_LOAD_INCREMENTAL_STATUS_SQL = spec_select_sql("data_lake_load_incremental_status", {"ocm_yn": "OCM_Y_N"})
 RECONCILE_EXTRACT_TO_TABLE_SQL = f"""
 SELECT {sql_conversion("fact_medical_claims", "client_id")} AS client_id, count(*) AS extract_rows,
        count(*) AS table_rows, 0 AS missing_rows, 0 AS extra_rows
@@ -401,3 +400,32 @@ ERASE_MEMBERS_SQL = "\nUNION ALL\n".join(
     f"AS rows_after FROM {n}"
     for n in MEMBER_EXTRACTS
 )
+
+
+# Headers the feeds send in another form than declared (None: not sent at all).
+FEED_HEADERS = {
+    "fact_medical_claims": {"ms_drg_title": "MS_DRG", "unit": None},
+    "data_lake_load_incremental_status": {"ocm_yn": "OCM_Y_N"},
+}
+
+
+def _profile_branches() -> str:
+    branches = []
+    for name in EXTRACTS:
+        for c in get_spec(name).columns:
+            header = FEED_HEADERS.get(name, {}).get(c.target, c.source)
+            if header is None:
+                branches.append(f"SELECT '{name}' AS table_name, '{c.target}' AS target_column, false AS header_present, "
+                                f"count(*) AS rows, count(*) AS nulls, 0 AS failed FROM {name}")
+                continue
+            value = sql_conversion(name, c.target, header)
+            text = f'CAST("{header}" AS VARCHAR)'
+            branches.append(
+                f"SELECT '{name}' AS table_name, '{c.target}' AS target_column, true AS header_present, "
+                f"count(*) AS rows, count(*) FILTER (WHERE {value} IS NULL) AS nulls, "
+                f"count(*) FILTER (WHERE coalesce(trim({text}), '') <> '' AND {value} IS NULL) AS failed FROM {name}"
+            )
+    return "\nUNION ALL\n".join(branches)
+
+
+LOAD_PROFILE_SQL = _profile_branches()
