@@ -429,3 +429,28 @@ def _profile_branches() -> str:
 
 
 LOAD_PROFILE_SQL = _profile_branches()
+
+
+def _declared_headers_sql() -> str:
+    rows = ", ".join(
+        "('{}', '{}')".format(n, c.source.replace("'", "''")) for n in EXTRACTS for c in get_spec(n).columns
+    )
+    return f"SELECT * FROM (VALUES {rows}) AS d(table_name, header)"
+
+
+_PLAIN = "trim(regexp_replace(lower(trim({0})), '[^0-9a-z]+', '_', 'g'), '_')"
+
+SCHEMA_DRIFT_REPORT_SQL = f"""
+WITH declared AS ({_declared_headers_sql()}),
+sent AS (SELECT table_name, column_name AS header FROM information_schema.columns
+         WHERE table_name IN ({", ".join(f"'{n}'" for n in EXTRACTS)})),
+matched AS (
+  SELECT d.table_name, d.header AS declared, s.header AS sent FROM declared d JOIN sent s
+    ON d.table_name = s.table_name
+   AND (lower(trim(d.header)) = lower(trim(s.header)) OR {_PLAIN.format("d.header")} = {_PLAIN.format("s.header")}))
+SELECT table_name, header, 'missing' AS kind FROM declared d
+WHERE NOT EXISTS (SELECT 1 FROM matched m WHERE m.table_name = d.table_name AND m.declared = d.header)
+UNION ALL
+SELECT table_name, header, 'extra' FROM sent s
+WHERE NOT EXISTS (SELECT 1 FROM matched m WHERE m.table_name = s.table_name AND m.sent = s.header)
+"""
