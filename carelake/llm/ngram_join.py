@@ -9,6 +9,7 @@ also share prefix tokens in each of the others before its sets are compared in f
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -58,12 +59,11 @@ def ngram_components(
     sets = sets.where("chunk is null").select("id", "node", "n_shingles")
 
     postings = _stored(_shared_postings(texts, length, percent, rarity), f"{folder}/postings")
-    tokens = _stored(_token_sets(texts, length, postings, percent, rarity), f"{folder}/tokens")
+    compare = partial(_verified, texts, postings, length=length, percent=percent, rarity=rarity)
 
-    found = _verified(_hub_pairs(postings, percent), tokens, percent)
+    found = compare(_hub_pairs(postings, percent).checkpoint())
     groups = connected_components(found, "a", "b").checkpoint()
-    between = _pairs_between_groups(postings, groups, percent)
-    rest = _stored(_verified(between, tokens, percent), f"{folder}/links")
+    rest = compare(_pairs_between_groups(postings, groups, percent).checkpoint()).checkpoint()
     if not rest.isEmpty():
         groups = connected_components(
             groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(rest), "a", "b")
@@ -243,9 +243,9 @@ def _pairs_between_groups(postings: DataFrame, groups: DataFrame, percent: int)
     )
 
 
-def _token_sets(texts: DataFrame, length: int, postings: DataFrame, percent: int, rarity) -> DataFrame:
-    """Whole sets of all nodes in ``postings``, with their prefixes in the further orders."""
-    wanted = texts.sparkSession.sparkContext.broadcast(key_filter(postings.select("node").distinct(), "node"))
+def _token_sets(texts: DataFrame, nodes: DataFrame, length: int, percent: int, rarity) -> DataFrame:
+    """Whole sets of the given nodes, with their prefixes in the further orders."""
+    wanted = texts.sparkSession.sparkContext.broadcast(key_filter(nodes, "node"))
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes, seen = rarity.value, set()
@@ -272,13 +272,34 @@ def _token_sets(texts: DataFrame, length: int, postings: DataFrame, percent: int
     return sets.dropDuplicates(["node"])
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs that share prefix tokens in every order and whose sets are as similar as asked."""
+def _verified(
+    texts: DataFrame, postings: DataFrame, pairs: DataFrame, length: int, percent: int, rarity
+) -> DataFrame:
+    """Pairs that share enough prefix tokens in every order and whose sets are as similar as asked.
+
+    Similar sets lack few of each other's tokens, so most of a prefix must be common to
+    both. That is checked on the prefixes alone; only the few pairs left need whole sets.
+    """
+    prefixes = postings.groupBy("node").agg(F.first("size").alias("size"), F.collect_list("token").alias("tokens"))
+    shared = f"ceil({percent} * (x.size + y.size) / {100 + percent})"
+    common = [f"{s}.size - ceil({percent} * {s}.size / 100) + 1 - ({s}.size - {shared})" for s in "xy"]
+    pairs = (
+        _with_sets(pairs, prefixes, "size", "tokens")
+        .where(f"size(array_intersect(x.tokens, y.tokens)) >= greatest(1, least({', '.join(common)}))")
+        .select("a", "b").checkpoint()
+    )
+    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     return (
-        pairs.join(sets.select(F.col("node").alias("a"), F.struct("tokens", "second", "third").alias("x")), "a")
-        .join(sets.select(F.col("node").alias("b"), F.struct("tokens", "second", "third").alias("y")), "b")
+        _with_sets(pairs, _token_sets(texts, nodes, length, percent, rarity), "tokens", "second", "third")
         .where("arrays_overlap(x.second, y.second) and arrays_overlap(x.third, y.third)")
         .withColumn("shared", F.expr("size(array_intersect(x.tokens, y.tokens))"))
         .where(f"100 * shared >= {percent} * (size(x.tokens) + size(y.tokens) - shared)")
         .select("a", "b")
     )
+
+
+def _with_sets(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
+    return (
+        pairs.join(sets.select(F.col("node").alias("a"), F.struct(*columns).alias("x")), "a")
+        .join(sets.select(F.col("node").alias("b"), F.struct(*columns).alias("y")), "b")
+    )
