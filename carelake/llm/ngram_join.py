@@ -21,9 +21,9 @@ from carelake.llm.words import NON_BLANK, distinct_per_text, mix, shingles, text
 from carelake.operators.components import connected_components
 from carelake.session import new_work_dir
 
-#: Counters of the token frequency sketch: 4 MB for each task, whatever the corpus.
-COUNTERS = 1 << 20
-_CHUNK = 1 << 13
+#: Counters of the token frequency sketch: 4 MB of counts from each task, whatever the corpus.
+COUNTERS = 1 << 21
+_CHUNK = 1 << 14
 #: About so many documents share one part of a frequent token's list.
 _PART_ROWS = 4096
 #: What each order after the first mixes into the tokens before it compares them.
@@ -116,7 +116,7 @@ def _describe_sets(texts: DataFrame, length: int) -> DataFrame:
                 "chunk": pa.nulls(len(batch), pa.int32()), "counts": pa.nulls(len(batch), pa.binary()),
             })
         if counts.any():
-            chunks = [counts[i:i + _CHUNK].tobytes() for i in range(0, COUNTERS, _CHUNK)]
+            chunks = [np.minimum(counts[i:i + _CHUNK], 65535).astype(np.uint16).tobytes() for i in range(0, COUNTERS, _CHUNK)]
             empty = pa.nulls(len(chunks), pa.int64())
             yield pa.record_batch({
                 "id": pa.nulls(len(chunks), id_type), "node": empty, "n_shingles": empty,
@@ -141,7 +141,7 @@ def _rarity(chunks: DataFrame) -> np.ndarray:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for chunk, counts in zip(batch["chunk"].to_pylist(), batch["counts"]):
-                counts = np.frombuffer(counts.as_buffer(), np.uint32)
+                counts = np.frombuffer(counts.as_buffer(), np.uint16)
                 sums[chunk] = sums[chunk] + counts if chunk in sums else counts.astype(np.uint64)
         yield pa.record_batch({
             "chunk": pa.array(sums, pa.int32()), "counts": pa.array([x.tobytes() for x in sums.values()], pa.binary()),
@@ -152,7 +152,7 @@ def _rarity(chunks: DataFrame) -> np.ndarray:
     for row in summed.mapInArrow(add, "chunk int, counts binary").collect():
         totals[row["chunk"] * _CHUNK:(row["chunk"] + 1) * _CHUNK] = np.frombuffer(row["counts"], np.uint64)
     usual, high = np.quantile(totals, [0.5, 0.84])
-    beyond = totals - usual - 6 * max(1.0, high - usual)
+    beyond = totals - usual - 2 * max(1.0, high - usual)
     return np.where(beyond > 0, 1 + np.log2(np.maximum(beyond, 1)), 0).astype(np.uint8)
 
 
