@@ -1,7 +1,7 @@
 """Remove passages that already stand in an earlier document, byte by byte.
 
 A string of ``length`` bytes is a repeat if it also starts in a document with a smaller
-id. Every such string names the 16 bytes in it with the smallest hash as its anchor, so
+id. Every such string names the 24 bytes in it with the smallest hash as its anchor, so
 equal strings have equal anchors wherever they stand. Strings are gathered by anchor, and
 each gathered block gets a Burrows-Wheeler transform. Extending all its suffix intervals
 backwards, one byte at a time, yields the common prefixes by increasing length; the
@@ -21,8 +21,9 @@ from carelake.llm.membership import key_filter, may_hold
 from carelake.llm.words import prefix_hashes, span_hashes, text_blocks, window_minima
 from carelake.session import new_work_dir
 
-_ANCHOR = 16
-_BLOCK_BYTES = 1 << 20
+#: Long enough that texts seldom share an anchor without sharing more.
+_ANCHOR = 24
+_BLOCK_BYTES = 1 << 19
 _PLACE_BITS = np.uint64(22)
 _LAST_ID = (1 << 63) - 1
 
@@ -150,7 +151,7 @@ def _repeated_spans(length: int):
         held: list[pa.RecordBatch] = []
         for batch in batches:
             held.append(batch)
-            if sum(x["passage"].nbytes for x in held) < 4 * _BLOCK_BYTES:
+            if sum(x["passage"].nbytes for x in held) < 2 * _BLOCK_BYTES:
                 continue
             table = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
             anchor = table["anchor"].to_numpy()
