@@ -1,8 +1,8 @@
 """Command line: run load jobs with spark-submit or python -m carelake.
 
     python -m carelake tables
-    python -m carelake load <table> <source> <warehouse-folder> [--database udw] [--format csv]
-    python -m carelake load-all <extract-folder> <warehouse-folder> [--database udw]
+    python -m carelake load <table> <source> <warehouse-folder> [--database warehouse] [--format csv]
+    python -m carelake load-all <extract-folder> <warehouse-folder> [--database warehouse]
 
 ``load`` appends one extract to its table (``--replace-tenants`` reloads the tenants it
 holds instead); ``load-all`` loads every ``<table>.parquet`` extract of a folder and can
@@ -29,13 +29,13 @@ def main(argv: list[str] | None = None) -> int:
     one.add_argument("table")
     one.add_argument("source")
     one.add_argument("warehouse")
-    one.add_argument("--database", default="udw")
+    one.add_argument("--database", default="warehouse")
     one.add_argument("--format", default=None, help="csv or parquet; by default from the file name")
     one.add_argument("--replace-tenants", action="store_true")
     many = sub.add_parser("load-all", help="load every extract of a folder, restartably")
     many.add_argument("source_dir")
     many.add_argument("warehouse")
-    many.add_argument("--database", default="udw")
+    many.add_argument("--database", default="warehouse")
     args = parser.parse_args(argv)
 
     if args.command == "tables":

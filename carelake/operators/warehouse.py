@@ -9,6 +9,7 @@ so. Appends match columns by name, and reads restore the declared column order
 from __future__ import annotations
 
 import posixpath
+import re
 from contextlib import contextmanager
 import uuid
 
@@ -107,14 +108,18 @@ class Warehouse:
         return self.read(spec).groupBy(spec.partition_by).agg(F.count(F.lit(1)).alias("rows"))
 
 
+def _plain_path(path: str) -> str:
+    """A path in one form: without a trailing slash, and local ones without ``file:``."""
+    return posixpath.normpath(re.sub(r"^file:/+", "/", str(path).strip()))
+
+
 def check_locations(source: str | None, target: str | None) -> None:
     """Reject a missing source or target location, or a target equal to the source."""
     if not source or not str(source).strip():
         raise ValueError("the source location is missing")
     if not target or not str(target).strip():
         raise ValueError("the target location is missing")
-    norm = lambda p: posixpath.normpath(str(p).strip().rstrip("/"))
-    if norm(source) == norm(target) or norm(target).startswith(norm(source) + "/"):
+    if _plain_path(source) == _plain_path(target) or _plain_path(target).startswith(_plain_path(source) + "/"):
         raise ValueError("the target location must differ from the source location")
 
 
@@ -130,6 +135,9 @@ def load_table(spark: SparkSession, spec: TableSpec, source: str, warehouse: War
     if mode not in ("append", "replace_tenants"):
         raise ValueError("mode must be 'append' or 'replace_tenants'")
     check_locations(source, warehouse.location)
+    own = _plain_path(warehouse.table_location(spec.name))
+    if f"{_plain_path(source)}/".startswith(f"{own}/"):
+        raise ValueError(f"{spec.name} cannot be loaded from its own folder")
     df = conform(read_extract(spark, source, fmt), spec, cast=cast, on_error=on_error)
     warehouse.create_database()
     warehouse.create_table(spec)

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from carelake.functions.convert import present, value_to_type
 from carelake.operators.commit_log import CommitLog
 from carelake.operators.conform import apply_mapping, conform
-from carelake.operators.warehouse import Warehouse, erase_rows, load_table
+from carelake.operators.warehouse import check_locations, erase_rows, load_table, Warehouse
 from carelake.plans.inputs import spec_select_sql, sql_conversion
 from carelake.session import new_name, new_work_dir
 from carelake.sources.extract import extract_path, fold_header, read_extract, resolve_headers, unused_headers
@@ -85,6 +85,7 @@ def load_all(spark: SparkSession, source_dir: str, root: str, database: str | No
     ``database`` are (re)registered over the committed folders. Returns one row per
     table with extract rows, table rows and tenant partitions.
     """
+    check_locations(source_dir, root)
     log = CommitLog(spark, root)
     wh = Warehouse(spark, database or new_name("warehouse"), root)
     wh.create_database()
@@ -171,10 +172,11 @@ def failed_conversions(raw: DataFrame, name: str) -> DataFrame:
     failures = [
         F.when(failed, F.struct(F.lit(target).alias("target_column"), F.lit(type_name).alias("target_type"),
                                 raw[h].cast("string").alias("raw_value")))
-        for target, type_name, h, _, failed in _conversion_checks(raw, name) if h is not None
+        for target, type_name, h, _, failed in _conversion_checks(raw, name)
+        if h is not None and type_name != "string"  # text always converts
     ]
-    found = raw.select(raw[hash_col].cast("string").alias("row_hash"), F.inline(F.array(*failures)))
-    return found.where(F.col("target_column").isNotNull()).select(
+    found = raw.select(raw[hash_col].cast("string").alias("row_hash"), F.inline(F.array_compact(F.array(*failures))))
+    return found.select(
         F.lit(name).alias("table_name"), "row_hash", "target_column", "target_type", "raw_value"
     )
 
@@ -240,7 +242,9 @@ def schema_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def row_fingerprint(df: DataFrame) -> Column:
     """A 256-bit digest of every column of a row, to compare rows as multisets."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256)
+    exact = [F.col(c).cast("string").alias(c) if kind.startswith("timestamp") else F.col(c)  # JSON cuts microseconds
+             for c, kind in df.dtypes]
+    return F.sha2(F.to_json(F.struct(*exact)), 256)
 
 
 def reconcile(extract: DataFrame, table: DataFrame, key: str = "client_id") -> DataFrame:

@@ -42,13 +42,16 @@ def _probability(col: str = "probability") -> "F.Column":
 
 
 def denial_features(lines: DataFrame) -> DataFrame:
-    """Decided claim lines (PAID or DENIED) with the features known when a line is submitted."""
+    """Paid, denied and pending claim lines with the features known when a line is submitted.
+
+    ``label`` is 1 for denied, 0 for paid and NULL for pending lines.
+    """
     status = upper_trim(F.col("claim_status"))
-    decided = lines.where(status.isin("PAID", "DENIED"))
+    decided = lines.where(status.isin("PAID", "DENIED", "PENDING"))
     diags = sum(F.col(f"diag{i}").isNotNull().cast("int") for i in range(1, 5))
     return decided.select(
         "client_id", "claim_key", "line_number", "service_from_date",
-        (status == "DENIED").cast("double").alias("label"),
+        F.when(status != "PENDING", (status == "DENIED").cast("double")).alias("label"),
         F.coalesce(F.lower(F.trim("claim_type")), F.lit("?")).alias("claim_type"),
         F.coalesce(F.trim("procedure_code"), F.lit("?")).alias("procedure"),
         F.coalesce(F.trim("revenue_code"), F.lit("?")).alias("revenue"),
@@ -62,10 +65,11 @@ def denial_features(lines: DataFrame) -> DataFrame:
 
 
 def claim_denial_model(spark: SparkSession, source_dir: str, cutoff: str = CUTOFF) -> DataFrame:
-    """Train on lines served before ``cutoff``; score every decided line with its denial
-    probability. ``split`` tells training lines from the later, held-out ones."""
+    """Train on decided lines served before ``cutoff``; score every line with its denial
+    probability. ``split`` tells training lines from later, held-out ones and from those
+    still pending, whose ``denied`` is NULL."""
     data = denial_features(current_lines(claim_lines(spark, source_dir)))
-    data = data.withColumn("split", F.when(F.col("service_from_date") < F.lit(cutoff).cast("date"), "train")
+    data = data.withColumn("split", F.when(F.col("label").isNull(), "pending").when(F.col("service_from_date") < F.lit(cutoff).cast("date"), "train")
                            .otherwise("test"))
     pipeline = _classifier(
         ["claim_type", "procedure", "revenue", "diagnosis", "provider", "tenant", "participating"],
@@ -115,10 +119,10 @@ def readmission_features(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def readmission_risk_model(spark: SparkSession, source_dir: str, cutoff: str = CUTOFF) -> DataFrame:
-    """Train on discharges before ``cutoff``; score every inpatient discharge with its
-    probability of readmission within thirty days."""
+    """Train on discharges whose thirty days were over by ``cutoff``; score every inpatient
+    discharge with its probability of readmission within thirty days."""
     data = readmission_features(spark, source_dir).withColumn(
-        "split", F.when(F.col("discharge_date") < F.lit(cutoff).cast("date"), "train").otherwise("test")
+        "split", F.when(F.date_add("discharge_date", 30) < F.lit(cutoff).cast("date"), "train").otherwise("test")
     )
     pipeline = _classifier(
         ["hospital", "admission_type", "sex", "disposition"],

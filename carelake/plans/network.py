@@ -18,15 +18,16 @@ def referral_edges(lines: DataFrame) -> DataFrame:
     return pairs.groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("weight"))
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12,
-             max_iterations: int = 200) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
     """PageRank of a weighted directed graph given as (src, dst, weight).
 
     A node's score flows along its out-edges in proportion to their weights; dangling
-    nodes spread theirs evenly over all nodes; scores sum to one. Each iteration is a
-    join and an aggregation, checkpointed to the shared folder to cut lineage.
+    nodes spread theirs evenly over all nodes; scores sum to one. The change shrinks by
+    ``damping`` each round, and rounds go on until it is below ``tolerance``. Each round is
+    one join and aggregation, checkpointed to the shared folder to cut lineage.
     """
-    spark = edges.sparkSession
+    if not 0 <= damping < 1 or tolerance < 1e-14:
+        raise ValueError("damping must be in [0, 1) and tolerance at least 1e-14, or scores never settle")
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
     norm = edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("out_w")).alias("p")).checkpoint()
     nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
@@ -36,20 +37,21 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12,
     if n == 0:
         return nodes.select(F.col("node").alias("provider_id"), F.lit(0.0).alias("score"))
     ranks = nodes.select("node", "has_out", F.lit(1.0 / n).alias("score")).checkpoint()
-    for _ in range(max_iterations):
-        dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("score"), F.lit(0.0))).first()[0]
+    dangling = 1.0 / n * nodes.where(~F.col("has_out")).count()
+    change = 1.0
+    while change >= tolerance:
         flow = norm.join(ranks.select(F.col("node").alias("src"), "score"), "src").groupBy("dst").agg(
             F.sum(F.col("score") * F.col("p")).alias("inflow")
         )
         base = (1.0 - damping) / n + damping * dangling / n
-        new = ranks.join(flow.withColumnRenamed("dst", "node"), "node", "left").select(
+        ranks = ranks.join(flow.withColumnRenamed("dst", "node"), "node", "left").select(
             "node", "has_out", F.col("score").alias("old"),
             (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("score"),
         ).checkpoint()
-        delta = new.agg(F.sum(F.abs(F.col("score") - F.col("old")))).first()[0]
-        ranks = new.drop("old")
-        if delta < tolerance:
-            break
+        change, dangling = ranks.agg(
+            F.sum(F.abs(F.col("score") - F.col("old"))),
+            F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("score"))), F.lit(0.0)),
+        ).first()
     return ranks.select(F.col("node").alias("provider_id"), "score")
 
 

@@ -116,8 +116,10 @@ def mapping_spec(name: str, sources: list[str], targets: list[tuple[str, str]],
                  partition_by: str | None = None) -> TableSpec:
     """Pair the n-th source header with the n-th (target name, type)."""
     if len(sources) != len(targets):
+        paired = min(len(sources), len(targets))
+        first = repr(sources[paired]) if len(sources) > paired else repr(targets[paired][0])
         raise ValueError(
-            f"mapping has {len(sources)} source headers but {len(targets)} targets"
+            f"mapping has {len(sources)} source headers but {len(targets)} targets; {first} has no counterpart"
         )
     cols = []
     for src, (tgt, typ) in zip(sources, targets):

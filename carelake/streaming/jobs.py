@@ -10,18 +10,23 @@ resumes where it stopped without counting a row twice.
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carelake.functions.parse import upper_trim
 from carelake.operators.conform import conform
-from carelake.session import new_work_dir
+from carelake.operators.warehouse import session_conf
+from carelake.session import RECOMMENDED_CONF, new_work_dir
+from carelake.sources.extract import extract_path
 from carelake.plans.inputs import CLAIM_LINES_SQL, ENCOUNTERS_SQL
 from carelake.spec import TableSpec
 from carelake.tables import get_spec
 
 SUM_MONEY = T.DecimalType(28, 4)
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
 def extract_stream(spark: SparkSession, folder: str, spec: TableSpec | str, pattern: str = "*.parquet",
@@ -38,8 +43,11 @@ def extract_stream(spark: SparkSession, folder: str, spec: TableSpec | str, patt
 
 
 def landed_extract(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """The stream of the extract file ``<name>.parquet`` landed in ``source_dir``."""
-    return extract_stream(spark, source_dir, name, pattern=f"{name}.parquet")
+    """The stream of the extract ``<name>.parquet`` in ``source_dir``, one file or a folder of them."""
+    path = extract_path(source_dir, name)
+    if any(posixpath.basename(file) == f"{name}.parquet" for file in spark.read.parquet(path).inputFiles()):
+        return extract_stream(spark, source_dir, name, pattern=f"{name}.parquet")
+    return extract_stream(spark, path, name)
 
 
 def utc_month(ts) -> "F.Column":
@@ -62,13 +70,15 @@ def run_complete(aggregate: DataFrame, work_dir: str) -> DataFrame:
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(result)
 
-    query = (
-        aggregate.writeStream.outputMode("complete")
-        .option("checkpointLocation", f"{work_dir}/checkpoint")
-        .foreachBatch(publish)
-        .trigger(availableNow=True)
-        .start()
-    )
+    # Every re-sent row's hash stays in the state, so it is kept on disk instead of the heap.
+    with session_conf(aggregate.sparkSession, STATE_STORE, RECOMMENDED_CONF[STATE_STORE]):
+        query = (
+            aggregate.writeStream.outputMode("complete")
+            .option("checkpointLocation", f"{work_dir}/checkpoint")
+            .foreachBatch(publish)
+            .trigger(availableNow=True)
+            .start()
+        )
     query.awaitTermination()
     spark = aggregate.sparkSession
     return spark.read.parquet(result)

@@ -11,7 +11,7 @@ def _auc(df, label, score):
     return ev.evaluate(df.select(F.col(label).cast("double").alias("l"), F.col(score).alias("s")))
 
 
-def test_denial_model_scores_every_decided_line(spark, data_root):
+def test_denial_model_scores_every_decided_and_pending_line(spark, data_root):
     folder = f"{data_root}/sf0.1"
     scored = models.claim_denial_model(spark, folder)
     assert scored.where("split = 'test'").count() > 0 and scored.where("split = 'train'").count() > 0
@@ -19,7 +19,10 @@ def test_denial_model_scores_every_decided_line(spark, data_root):
     from carelake.plans.inputs import claim_lines, current_lines
     decided = current_lines(claim_lines(spark, folder)).where(
         F.upper(F.trim("claim_status")).isin("PAID", "DENIED")).count()
-    assert scored.count() == decided
+    assert scored.where("denied is not null and split != 'pending'").count() == decided
+    pending = current_lines(claim_lines(spark, folder)).where(F.upper(F.trim("claim_status")) == "PENDING").count()
+    assert pending > 0
+    assert scored.where("denied is null and split = 'pending' and denial_probability is not null").count() == pending
 
 
 def test_denial_model_learns_planted_rule(spark, scratch):
