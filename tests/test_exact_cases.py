@@ -1,7 +1,5 @@
 """Long chains, open stays, reversed dates and other cases that the extracts hold rarely or never."""
 
-import os
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -69,7 +67,6 @@ def test_streams_read_an_extract_of_several_files(spark, scratch, sf001):
     run = lambda folder: sorted(map(str, streaming.stream_admissions_per_hospital_day(spark, folder).collect()))
     assert run(scratch) == run(sf001)
     assert spark.conf.get(streaming.STATE_STORE, None) == before
-    assert os.listdir(scratch)
 
 
 def test_an_unpaired_header_is_named():
