@@ -5,8 +5,8 @@
     python -m carelake load-all <extract-folder> <warehouse-folder> [--database warehouse]
 
 ``load`` appends one extract to its table (``--replace-tenants`` reloads the tenants it
-holds instead); ``load-all`` loads every ``<table>.parquet`` extract of a folder and can
-be rerun after a stop. The Spark session comes from the environment (spark-submit).
+holds instead); ``load-all`` loads every extract of a folder that is named for a table
+(``<table>.parquet``, ``<table>.csv`` or ``<table>.csv.gz``) and can be rerun after a stop. The Spark session comes from the environment (spark-submit).
 """
 
 from __future__ import annotations

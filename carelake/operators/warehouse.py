@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.operators.conform import conform
+from carelake.session import remove_folder
 from carelake.sources.extract import read_extract
 from carelake.spec import TableSpec
 
@@ -154,9 +155,10 @@ def erase_rows(warehouse: Warehouse, spec: TableSpec, keys: DataFrame, column: s
     Only tenant partitions holding such rows are rewritten: their remaining rows are
     staged under the warehouse, then swapped in with a dynamic partition overwrite,
     and a partition left with no rows is overwritten with nothing. Other partitions
-    and their files are not touched. (A NULL-tenant partition cannot be named in a
-    static overwrite, so when it loses every row the whole table is rewritten from a
-    staged copy instead; the other rows are unchanged.)
+    and their files are not touched. The staged copy is deleted after the swap, so no
+    erased member lives on in it later; a run that fails before keeps it for recovery.
+    (Spark cannot overwrite the NULL tenant's partition with nothing, so when that loses
+    every row the whole table is rewritten from a staged copy; the other rows are unchanged.)
     """
     spark = warehouse.spark
     part = spec.partition_by
@@ -184,6 +186,8 @@ def erase_rows(warehouse: Warehouse, spec: TableSpec, keys: DataFrame, column: s
             spark.read.schema(current.schema).parquet(whole).select(*current.columns).write.mode(
                 "overwrite").insertInto(table)
         spark.catalog.refreshTable(table)
+        remove_folder(spark, stage)
+        remove_folder(spark, whole)
         return
     with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
         staged.select(*current.columns).write.mode("overwrite").insertInto(table)
@@ -199,6 +203,7 @@ def erase_rows(warehouse: Warehouse, spec: TableSpec, keys: DataFrame, column: s
             )
         spark.catalog.dropTempView(nothing)
     spark.catalog.refreshTable(table)
+    remove_folder(spark, stage)
 
 
 @contextmanager

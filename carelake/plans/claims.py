@@ -16,6 +16,7 @@ from carelake.plans.inputs import (
     current_lines,
     total_of,
 )
+from carelake.session import shared_dir
 
 SUM_MONEY = T.DecimalType(28, 4)
 
@@ -117,11 +118,13 @@ def orphan_diagnoses(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def provider_claim_volume(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Lines, claims, members, tenants and paid amount per rendering provider."""
-    cur = current_lines(claim_lines(spark, source_dir))
-    all_lines = total_of(cur, F.count(F.lit(1)))
-    return (
-        cur.groupBy("rendering_provider_id")
+    """Lines, claims, members, tenants and paid amount per rendering provider.
+
+    The per-provider rows are checkpointed, so their total needs no second pass over the claims.
+    """
+    shared_dir(spark)
+    volumes = (
+        current_lines(claim_lines(spark, source_dir)).groupBy("rendering_provider_id")
         .agg(
             F.count(F.lit(1)).alias("lines"),
             F.count_distinct(F.struct("client_id", "claim_key")).alias("claims"),
@@ -129,8 +132,9 @@ def provider_claim_volume(spark: SparkSession, source_dir: str) -> DataFrame:
             F.count_distinct("client_id").alias("clients"),
             _sum_money("paid_amount").alias("paid_amount"),
         )
-        .withColumn("share_of_lines", F.col("lines") / all_lines)
+        .checkpoint()
     )
+    return volumes.withColumn("share_of_lines", F.col("lines") / total_of(volumes, F.sum("lines")))
 
 
 def denial_rate_by_provider(spark: SparkSession, source_dir: str, min_decided: int = 20) -> DataFrame:

@@ -15,8 +15,10 @@ from carelake.operators.conform import apply_mapping, conform
 from carelake.operators.warehouse import check_locations, erase_rows, load_table, Warehouse
 from carelake.plans.inputs import spec_select_sql, sql_conversion
 from carelake.session import new_name, new_work_dir
-from carelake.sources.extract import extract_path, fold_header, read_extract, resolve_headers, unused_headers
-from carelake.tables import EXTRACTS, get_spec
+from carelake.sources.extract import (
+    extract_path, fold_header, landed_extracts, read_extract, resolve_headers, unused_headers,
+)
+from carelake.tables import ALL_TABLES, EXTRACTS, get_spec
 
 
 def fresh_warehouse(spark: SparkSession, label: str, location: str | None = None) -> Warehouse:
@@ -76,16 +78,22 @@ def load_data_lake_load_incremental_status(spark: SparkSession, source_dir: str)
 
 
 def load_all(spark: SparkSession, source_dir: str, root: str, database: str | None = None,
-             names: tuple[str, ...] = EXTRACTS,
+             names: tuple[str, ...] | None = None,
              after_commit: Callable[[str], None] | None = None) -> DataFrame:
-    """Load every extract under ``root``; safe to run again after a stop.
+    """Load a folder of extracts into tables under ``root``; safe to run again after a stop.
 
+    Loads the tables ``names``, or else every known table whose extract the folder holds,
+    as Parquet or CSV.
     Tables already committed in ``root``'s commit log are skipped; the others are
     written to fresh attempt folders and committed one by one. The catalog tables of
     ``database`` are (re)registered over the committed folders. Returns one row per
     table with extract rows, table rows and tenant partitions.
     """
     check_locations(source_dir, root)
+    paths = landed_extracts(spark, source_dir)
+    names = names or tuple(n for n in dict.fromkeys([*EXTRACTS, *ALL_TABLES]) if n in paths)
+    if not names or set(names) - set(paths):
+        raise ValueError(f"no extracts in {source_dir} for {sorted(set(names) - set(paths)) or 'any known table'}")
     log = CommitLog(spark, root)
     wh = Warehouse(spark, database or new_name("warehouse"), root)
     wh.create_database()
@@ -95,7 +103,7 @@ def load_all(spark: SparkSession, source_dir: str, root: str, database: str | No
         done = committed.get(name)
         if done is None:
             location = log.new_attempt(name)
-            extract = read_extract(spark, extract_path(source_dir, name))
+            extract = read_extract(spark, paths[name])
             df = conform(extract, spec)
             if spec.partition_by:
                 writer = df.hint("rebalance", spec.partition_by).write.partitionBy(spec.partition_by)
@@ -135,7 +143,7 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
 
 def load_all_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load all eleven extracts in one restartable run into a fresh warehouse folder."""
-    return load_all(spark, source_dir, new_work_dir(spark, "load_all"))
+    return load_all(spark, source_dir, new_work_dir(spark, "load_all"), names=EXTRACTS)
 
 
 # Extracts whose rows carry the upstream row hash, and so can be quarantined by row.
@@ -182,14 +190,21 @@ def failed_conversions(raw: DataFrame, name: str) -> DataFrame:
 
 
 def quarantine_failed_conversions(spark: SparkSession, source_dir: str,
-                                  work_dir: str | None = None) -> DataFrame:
-    """Every present extract value that cannot be converted, written to a quarantine
-    folder beside the loaded tables and returned as read back."""
-    work = work_dir or new_work_dir(spark, "quarantine")
+                                  warehouse: Warehouse | None = None) -> DataFrame:
+    """Load the extracts and set aside every present value that cannot be converted.
+
+    The tables keep all rows, with NULL for such values. The values, with their rows'
+    hashes, go to a folder of this load under ``quarantine`` in the same warehouse and
+    are returned as read back.
+    """
+    wh = warehouse or fresh_warehouse(spark, "quarantine")
+    for n in HASHED_EXTRACTS:
+        load_extract(spark, source_dir, n, wh)
+    path = f"{wh.location}/quarantine/{new_name('load')}"
     parts = [failed_conversions(read_extract(spark, extract_path(source_dir, n)), n) for n in HASHED_EXTRACTS]
     out = union_all(parts).dropDuplicates(["table_name", "row_hash", "target_column"])
-    out.write.mode("errorifexists").partitionBy("table_name").parquet(f"{work}/quarantine")
-    return spark.read.parquet(f"{work}/quarantine").select(
+    out.write.mode("errorifexists").partitionBy("table_name").parquet(path)
+    return spark.read.parquet(path).select(
         "table_name", "row_hash", "target_column", "target_type", "raw_value"
     )
 

@@ -202,5 +202,7 @@ def fuzzy_member_matching(spark: SparkSession, source_dir: str, min_similarity:
         F.col("a.client_id").alias("client_id_a"), F.col("a.health_record_key").alias("health_record_key_a"),
         F.col("b.client_id").alias("client_id_b"), F.col("b.health_record_key").alias("health_record_key_b"),
         F.col("a.dob").alias("dob"), (F.lit(1.0) - distance / longest).alias("name_similarity"),
-    ).dropDuplicates(["client_id_a", "health_record_key_a", "client_id_b", "health_record_key_b"])
-    return scored.where(F.col("name_similarity") >= min_similarity)
+    )
+    # Most candidates are unlike; only the matches are shuffled to drop those found by both passes.
+    return scored.where(F.col("name_similarity") >= min_similarity).dropDuplicates(
+        ["client_id_a", "health_record_key_a", "client_id_b", "health_record_key_b"])

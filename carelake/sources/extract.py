@@ -15,25 +15,21 @@ from pyspark.sql import DataFrame, SparkSession
 from carelake.spec import TableSpec
 
 
+#: Every column as text; files whose headers differ in order fail; doubled quotes escape a quote.
+CSV_OPTIONS = {"header": True, "inferSchema": False, "enforceSchema": False, "escape": '"'}
+
+
 def read_csv_extract(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV extract with a header; every column is text.
 
-    ``enforceSchema`` is off so that files with different header orders fail instead
-    of silently mixing columns, and doubled quotes escape a quote. Spark renames
-    headers that repeat; the header line is checked first so that a repeat is an
-    error instead of a silently renamed column.
+    Spark renames headers that repeat; the header line is checked first so that a repeat
+    is an error instead of a silently renamed column.
     """
     first = spark.read.text(path).limit(1).collect()
     if first:
         header = next(csv.reader([first[0][0].lstrip("\ufeff")]))
         _index(header, fold_header)
-    return (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("enforceSchema", False)
-        .option("escape", '"')
-        .csv(path)
-    )
+    return spark.read.options(**CSV_OPTIONS).csv(path)
 
 
 def read_extract(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
@@ -50,6 +46,22 @@ def extract_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
+def landed_extracts(spark: SparkSession, source_dir: str) -> dict[str, str]:
+    """Paths of a folder's extracts by name: ``<name>.parquet``, ``<name>.csv`` or
+    ``<name>.csv.gz``, each one file or a folder of files. A name in two forms is an error."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source_dir)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+    paths: dict[str, str] = {}
+    for file in files:
+        path = file.getPath()
+        match = re.fullmatch(r"(.+?)\.(parquet|csv|csv\.gz)", path.getName(), re.IGNORECASE)
+        if match and match[1] in paths:
+            raise ValueError(f"{source_dir} holds the extract {match[1]!r} twice")
+        if match:
+            paths[match[1]] = path.toString()
+    return paths
+
+
 def fold_header(header: str) -> str:
     """Header as matched: trimmed and case-folded."""
     return header.strip().casefold()

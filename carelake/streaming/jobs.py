@@ -20,7 +20,7 @@ from carelake.functions.parse import upper_trim
 from carelake.operators.conform import conform
 from carelake.operators.warehouse import session_conf
 from carelake.session import RECOMMENDED_CONF, new_work_dir
-from carelake.sources.extract import extract_path
+from carelake.sources.extract import CSV_OPTIONS, extract_path
 from carelake.plans.inputs import CLAIM_LINES_SQL, ENCOUNTERS_SQL
 from carelake.spec import TableSpec
 from carelake.tables import get_spec
@@ -31,15 +31,18 @@ STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 def extract_stream(spark: SparkSession, folder: str, spec: TableSpec | str, pattern: str = "*.parquet",
                    files_per_batch: int | None = None) -> DataFrame:
-    """Parquet files of an extract arriving in ``folder`` (those matching ``pattern``),
-    as a stream conformed to ``spec`` (a spec or a table name). Files are taken oldest
-    first."""
+    """Files of an extract arriving in ``folder`` (those matching ``pattern``), as a stream
+    conformed to ``spec`` (a spec or a table name). They are CSV if the pattern ends so,
+    else Parquet, and are taken oldest first."""
     spec = get_spec(spec) if isinstance(spec, str) else spec
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    fmt, options = "parquet", {"pathGlobFilter": pattern}
+    if pattern.lower().endswith((".csv", ".csv.gz")):
+        fmt, options = "csv", options | CSV_OPTIONS
+    schema = spark.read.format(fmt).options(**options).load(folder).schema
+    reader = spark.readStream.format(fmt).schema(schema).options(**options)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return conform(reader.parquet(folder), spec)
+    return conform(reader.load(folder), spec)
 
 
 def landed_extract(spark: SparkSession, source_dir: str, name: str) -> DataFrame:

@@ -1,11 +1,13 @@
 """Long chains, open stays, reversed dates and other cases that the extracts hold rarely or never."""
 
+import pathlib
+
 import pytest
 from pyspark.sql import functions as F
 
 from carelake.operators.components import connected_components
-from carelake.operators.warehouse import Warehouse, load_table
-from carelake.plans import encounters, loads, members, network
+from carelake.operators.warehouse import Warehouse, erase_rows, load_table
+from carelake.plans import encounters, loads, measures, members, network, pharmacy
 from carelake.spec import mapping_spec
 from carelake.streaming import jobs as streaming
 from carelake.tables import get_spec
@@ -18,6 +20,18 @@ def stays(spark, *rows):
     ).withColumns({c: F.to_date(c) for c in ("admission_date", "discharge_date")})
 
 
+def write_extract(spark, folder, name, *rows, fmt="parquet"):
+    """An extract with made-up text values, given by target column."""
+    targets = sorted(set().union(*rows))
+    schema = ", ".join(f"`{get_spec(name).column(t).source}` string" for t in targets)
+    frame = spark.createDataFrame([tuple(r.get(t) for t in targets) for r in rows], schema)
+    frame.write.mode("append").option("header", True).format(fmt).save(f"{folder}/{name}.{fmt}")
+
+
+def data_files(folder):
+    return {str(p): p.stat().st_mtime_ns for p in pathlib.Path(folder).rglob("*.parquet") if p.is_file()}
+
+
 def test_a_long_chain_is_one_component(spark):
     chain = spark.range(1000).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
     found = connected_components(chain.union(spark.createDataFrame([(5000, 4000)], "src bigint, dst bigint")))
@@ -72,3 +86,73 @@ def test_streams_read_an_extract_of_several_files(spark, scratch, sf001):
 def test_an_unpaired_header_is_named():
     with pytest.raises(ValueError, match="'Extra'"):
         mapping_spec("t", ["A", "Extra"], [("a", "string")])
+
+
+def test_a_claim_overlaps_by_the_dates_of_all_its_lines(spark, scratch):
+    stay = {"client_id": "1", "health_record_key": "5", "hospitalization_type_code": "IP"}
+    write_extract(
+        spark, scratch, "encounter_details",
+        stay | {"hospitalization_id": "1", "admission_date": "2024-03-10", "discharge_date": "2024-03-12"},
+        stay | {"hospitalization_id": "2", "admission_date": "2024-03-10", "discharge_date": "2024-01-01"})
+    line = {"client_id": "1", "claim_type": "Inpatient", "service_from_date": "2024-03-01"}
+    write_extract(
+        spark, scratch, "fact_medical_claims",
+        line | {"claim_key": "7", "health_record_key": "5", "service_to_date": "2024-03-02"},
+        line | {"claim_key": "7", "health_record_key": "6", "service_to_date": "2024-03-11"},
+        line | {"claim_key": "8", "health_record_key": "5", "service_to_date": "2024-02-01"})
+    assert [tuple(r) for r in encounters.encounter_claim_match(spark, scratch).collect()] == [(1, 7, 2)]
+
+
+def test_two_shared_names_make_one_pair(spark, scratch):
+    person = {"client_id": "1", "first_name": "Ann", "dob": "1980-01-01"}
+    write_extract(spark, scratch, "beneficiary_details", *[
+        person | {"health_record_key": key, "last_name": name} for key in "12" for name in ("Old", "New")])
+    assert [r.last_name for r in members.duplicate_person_candidates(spark, scratch).collect()] == ["new"]
+
+
+def test_erasure_leaves_no_staged_copy(spark, scratch):
+    row = {"npi": "1"}
+    write_extract(spark, scratch, "referrals", row, row | {"client_id": "7", "npi": "2"})
+    spec, warehouse = get_spec("referrals"), Warehouse(spark, "erase_null", f"{scratch}/wh")
+    load_table(spark, spec, f"{scratch}/referrals.parquet", warehouse)
+    erase_rows(warehouse, spec, spark.createDataFrame([("1",)], "npi string"), "npi")
+    assert [r.npi for r in warehouse.read(spec).collect()] == ["2"]
+    assert not data_files(f"{scratch}/wh/_staging")
+
+
+def test_load_all_takes_any_known_extract_in_csv_or_parquet(spark, scratch):
+    write_extract(spark, f"{scratch}/in", "referrals", {"client_id": "7", "npi": "007"}, fmt="csv")
+    write_extract(spark, f"{scratch}/in", "dim_dx_group", {get_spec("dim_dx_group").targets[0]: "1"})
+    for _ in range(2):
+        loaded = loads.load_all(spark, f"{scratch}/in", f"{scratch}/wh", database="any_known")
+        assert {(r.table_name, r.rows_in_table) for r in loaded.collect()} == {("referrals", 1), ("dim_dx_group", 1)}
+    assert spark.table("any_known.referrals").first().npi == "007"
+    with pytest.raises(ValueError, match="episodes"):
+        loads.load_all(spark, f"{scratch}/in", f"{scratch}/wh2", names=("episodes",))
+
+
+def test_new_csv_files_are_loaded_once(spark, scratch):
+    write_extract(spark, scratch, "referrals", {"client_id": "7", "npi": "007"}, fmt="csv")
+    where = (f"{scratch}/referrals.csv", f"{scratch}/out", f"{scratch}/progress")
+    for _ in range(2):
+        rows = streaming.load_new_files(spark, get_spec("referrals"), *where, pattern="*.csv").collect()
+        assert [(r.client_id, r.npi) for r in rows] == [(7, "007")]
+
+
+def test_quarantine_stands_beside_the_loaded_tables(spark, scratch, odd):
+    warehouse = Warehouse(spark, "quarantine_test", f"{scratch}/wh")
+    assert loads.quarantine_failed_conversions(spark, odd, warehouse).count() > 0
+    assert data_files(f"{scratch}/wh/quarantine")
+    for name in loads.HASHED_EXTRACTS:
+        assert warehouse.read(get_spec(name)).count() == spark.read.parquet(f"{odd}/{name}.parquet").count()
+
+
+def test_blood_pressure_quarantine_holds_the_readings_that_are_not_ok(spark, scratch, odd):
+    readings = measures.bp_reading_cleanup(spark, odd, f"{scratch}/bp")
+    bad = spark.read.parquet(f"{scratch}/bp/quarantine")
+    assert bad.count() == readings.where("status != 'ok'").count() > 0
+
+
+@pytest.mark.parametrize("job", [pharmacy.medication_adherence_pdc, pharmacy.polypharmacy_members])
+def test_coverage_jobs_scan_the_extract_once(spark, sf001, job):
+    assert job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
