@@ -49,7 +49,7 @@ def main(argv: list[str] | None = None) -> int:
         table = load_table(spark, get_spec(args.table), args.source, wh, fmt=args.format, mode=mode)
         print(f"{args.table}: {table.count()} rows in {wh.qualified(args.table)}")
     else:
-        load_all(spark, args.source_dir, args.warehouse, database=args.database).show(truncate=False)
+        load_all(spark, args.source_dir, args.warehouse, database=args.database, names=None).show(truncate=False)
     return 0
 
 

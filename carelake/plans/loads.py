@@ -78,12 +78,12 @@ def load_data_lake_load_incremental_status(spark: SparkSession, source_dir: str)
 
 
 def load_all(spark: SparkSession, source_dir: str, root: str, database: str | None = None,
-             names: tuple[str, ...] | None = None,
+             names: tuple[str, ...] | None = EXTRACTS,
              after_commit: Callable[[str], None] | None = None) -> DataFrame:
     """Load a folder of extracts into tables under ``root``; safe to run again after a stop.
 
-    Loads the tables ``names``, or else every known table whose extract the folder holds,
-    as Parquet or CSV.
+    Loads the tables ``names`` from Parquet or CSV; with ``names=None``, every known table
+    whose extract the folder holds.
     Tables already committed in ``root``'s commit log are skipped; the others are
     written to fresh attempt folders and committed one by one. The catalog tables of
     ``database`` are (re)registered over the committed folders. Returns one row per

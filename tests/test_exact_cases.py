@@ -124,7 +124,7 @@ def test_load_all_takes_any_known_extract_in_csv_or_parquet(spark, scratch):
     write_extract(spark, f"{scratch}/in", "referrals", {"client_id": "7", "npi": "007"}, fmt="csv")
     write_extract(spark, f"{scratch}/in", "dim_dx_group", {get_spec("dim_dx_group").targets[0]: "1"})
     for _ in range(2):
-        loaded = loads.load_all(spark, f"{scratch}/in", f"{scratch}/wh", database="any_known")
+        loaded = loads.load_all(spark, f"{scratch}/in", f"{scratch}/wh", database="any_known", names=None)
         assert {(r.table_name, r.rows_in_table) for r in loaded.collect()} == {("referrals", 1), ("dim_dx_group", 1)}
     assert spark.table("any_known.referrals").first().npi == "007"
     with pytest.raises(ValueError, match="episodes"):
