@@ -6,6 +6,10 @@ equal strings have equal anchors wherever they stand. Strings are gathered by an
 each gathered block gets a Burrows-Wheeler transform. Extending all its suffix intervals
 backwards, one byte at a time, yields the common prefixes by increasing length; the
 extension stops at ``length``, and what still hangs together then is a set of repeats.
+
+Two things keep a very common passage from landing in one task. A scan that has met a
+passage under a smaller id marks it as a repeat on the spot and does not send it on. And
+strings around a common anchor are gathered by nearly all their bytes instead.
 """
 
 from __future__ import annotations
@@ -14,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,9 +31,12 @@ _ANCHOR = 24
 _BLOCK_BYTES = 1 << 19
 _PLACE_BITS = np.uint64(22)
 _LAST_ID = (1 << 63) - 1
+#: Strings around a common anchor are gathered by all but this many of their bytes.
+_FREE_BYTES = 2
 
 
-def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50) -> DataFrame:
+def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50,
+                   common_rows: int = 4096) -> DataFrame:
     """Cut every byte covered by a ``length``-byte string that also starts under a smaller id.
 
     Strings are judged on the input, and none crosses from one document to the next. NULL
@@ -36,21 +44,29 @@ def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     not compared with one another. Returns ``id_col``, ``n_bytes``, ``n_removed``,
     ``n_spans`` (maximal removed runs) and ``kept`` (the remaining UTF-8 bytes, which may
     begin or end inside a character), one row per input row. Other columns are ignored.
+
+    An anchor is common if more than ``common_rows`` passages and more than one in 2**17
+    of all shared ones have it; the second condition bounds the list that executors get.
     """
     spark = documents.sparkSession
     folder = new_work_dir(spark, "repeats")
     texts = documents.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
 
     shared = (
-        _anchors(texts, length).groupBy("anchor").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-        .where("first < last").select("anchor")
+        _anchors(texts, length).groupBy("anchor")
+        .agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("passages"))
+        .where("first < last").select("anchor", "passages")
     )
     shared.write.parquet(f"{folder}/anchors")
-    wanted = spark.sparkContext.broadcast(key_filter(spark.read.parquet(f"{folder}/anchors"), "anchor"))
+    shared = spark.read.parquet(f"{folder}/anchors")
+    wanted = spark.sparkContext.broadcast(key_filter(shared, "anchor"))
+    total = shared.agg(F.sum("passages")).first()[0] or 0
+    often = shared.where(F.col("passages") > max(common_rows, total >> 17)).select("anchor").toArrow()
+    common = spark.sparkContext.broadcast(np.sort(often["anchor"].to_numpy().view(np.uint64)))
 
     spans = (
-        _passages(texts, length, wanted)
-        .repartition("anchor").sortWithinPartitions("anchor")
+        _passages(texts, length, wanted, common)
+        .repartition("key").sortWithinPartitions("key")
         .mapInArrow(_repeated_spans(length), "row bigint, spans binary")
         .groupBy("row").agg(F.collect_list("spans").alias("spans"))
     )
@@ -62,8 +78,8 @@ def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str =
 
     def row_keys(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for ids, column in columns:
-            keys = np.concatenate([_row_keys(ids, first, data, offsets) for first, data, offsets in text_blocks(column)]
-                                  or [np.zeros(0, np.int64)])
+            keys = np.concatenate([_row_keys(ids, first, prefix_hashes(data), offsets)
+                                   for first, data, offsets in text_blocks(column)] or [np.zeros(0, np.int64)])
             yield pa.array(keys, mask=~may_hold(touched.value, keys))
 
     keyed = texts.withColumn("row", F.arrow_udf(row_keys, "bigint")("id", "text"))
@@ -78,33 +94,42 @@ def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     return whole.union(cut).withColumnRenamed("id", id_col)
 
 
-def _row_keys(ids: pa.Array, first: int, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def _row_keys(ids: pa.Array, first: int, sums: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """A hash of each row's id and text."""
     numbers = ids.slice(first, len(offsets) - 1).fill_null(_LAST_ID).to_numpy(zero_copy_only=False)
-    texts = span_hashes(prefix_hashes(data), offsets[:-1], offsets[1:])
+    texts = span_hashes(sums, offsets[:-1], offsets[1:])
     return ((texts ^ numbers.astype(np.uint64)) * np.uint64(0x9FB21C651E98DF25)).view(np.int64)
 
 
-def _gathered(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Runs of neighbouring string starts with one anchor: anchor hash, text, first start, count."""
+def _anchor_places(hashes: np.ndarray, width: int) -> np.ndarray:
+    """The first place of the smallest hash among every ``width`` consecutive ones."""
+    low = (np.uint64(1) << _PLACE_BITS) - np.uint64(1)
+    step = 1 << 21
+    found = [np.zeros(0, np.int64)]
+    for start in range(0, len(hashes) - width + 1, step):
+        piece = hashes[start:start + step + width - 1]
+        # The low bits hold the place, so the minimum also tells where it is.
+        best = window_minima((piece & ~low) | np.arange(len(piece), dtype=np.uint64), width)
+        found.append((best & low).astype(np.int64) + start)
+    return np.concatenate(found)
+
+
+def _gathered(sums: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Runs of neighbouring string starts with one anchor: anchor hash and place, text, first start, count."""
     size = np.diff(offsets)
-    if len(data) < length:
-        return tuple(np.zeros(0, t) for t in (np.uint64, np.int64, np.int64, np.int64))
-    sums = prefix_hashes(data)
-    places = np.arange(len(data) - _ANCHOR + 1)
+    total = len(sums) - 1
+    if total < length:
+        return tuple(np.zeros(0, t) for t in (np.uint64, np.int64, np.int64, np.int64, np.int64))
+    places = np.arange(total - _ANCHOR + 1)
     hashes = span_hashes(sums, places, places + _ANCHOR)
-    # The low bits hold the place, so the minimum also tells where it is.
-    low = (np.uint64(1) << _PLACE_BITS) - np.uint64(1)
-    best = window_minima((hashes & ~low) | (places.astype(np.uint64) & low), length - _ANCHOR + 1)
-    starts = np.arange(len(best))
-    anchor = starts + (((best & low).astype(np.int64) - starts) & int(low))
-    text = np.repeat(np.arange(len(size)), size)[:len(best)]
-    inside = starts + length <= offsets[text + 1]
-    new = np.ones(len(best), bool)
+    anchor = _anchor_places(hashes, length - _ANCHOR + 1)
+    text = np.repeat(np.arange(len(size)), size)[:len(anchor)]
+    inside = np.arange(len(anchor)) + length <= offsets[text + 1]
+    new = np.ones(len(anchor), bool)
     new[1:] = (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1]) | ~inside[:-1]
     first = np.flatnonzero(new & inside)
     count = np.add.reduceat(inside.astype(np.int64), np.flatnonzero(new))[inside[np.flatnonzero(new)]]
-    return hashes[anchor[first]], text[first], first, count
+    return hashes[anchor[first]], anchor[first], text[first], first, count
 
 
 def _anchors(texts: DataFrame, length: int) -> DataFrame:
@@ -112,50 +137,134 @@ def _anchors(texts: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             ids = batch["id"].fill_null(_LAST_ID).to_numpy(zero_copy_only=False)
             for first, data, offsets in text_blocks(batch["text"]):
-                anchor, text, _, _ = _gathered(data, offsets, length)
+                anchor, _, text, _, _ = _gathered(prefix_hashes(data), offsets, length)
                 yield pa.record_batch({"anchor": anchor.view(np.int64), "id": ids[first + text]})
 
     return texts.mapInArrow(emit, "anchor bigint, id bigint")
 
 
-def _passages(texts: DataFrame, length: int, wanted) -> DataFrame:
-    """The bytes of all runs whose anchor also stands in another document."""
+def _parted(sums: np.ndarray, runs: tuple[np.ndarray, ...], length: int) -> tuple[np.ndarray, ...]:
+    """Divide runs around common anchors; each part's strings share all but ``_FREE_BYTES`` bytes, its new key."""
+    _, place, text, first, count = runs
+    step = _FREE_BYTES + 1
+    farthest = (place - first) // step
+    parts = farthest - (place - first - count + 1) // step + 1
+    run = np.repeat(np.arange(len(first)), parts)
+    part = farthest[run] - (np.arange(len(run)) - np.repeat(np.cumsum(parts) - parts, parts))
+    core = place[run] - part * step  # the last start of the part, if the run goes that far
+    start = np.maximum(first[run], core - _FREE_BYTES)
+    end = np.minimum(first[run] + count[run] - 1, core)
+    key = span_hashes(sums, core, core + length - _FREE_BYTES) + part.astype(np.uint64)
+    return key, place[run], text[run], start, end - start + 1
+
+
+class _Met:
+    """The smallest id under which one task has met a passage; rare passages get forgotten."""
+
+    def __init__(self) -> None:
+        self.contents = np.zeros(1 << 18, np.uint64)
+        self.ids = np.full(1 << 18, _LAST_ID)
+
+    def earlier(self, contents: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """Which passages are known to stand under a smaller id too."""
+        slots = (contents >> np.uint64(46)).astype(np.int64)
+        order = np.argsort(-ids, kind="stable")  # of several that take one slot, the smallest id stays
+        news = order[((self.contents[slots] != contents) | (ids < self.ids[slots]))[order]]
+        self.contents[slots[news]] = contents[news]
+        self.ids[slots[news]] = ids[news]
+        return (self.contents[slots] == contents) & (self.ids[slots] < ids)
+
+
+def _passages(texts: DataFrame, length: int, wanted, common) -> DataFrame:
+    """The bytes of all runs whose anchor also stands in another document.
+
+    Equal runs of one document are one row with several ``places`` (32-bit offsets). Runs
+    known to be repeats come without their bytes, as spans in ``places``.
+    """
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met = _Met()
         for batch in batches:
             ids = batch["id"].fill_null(_LAST_ID).to_numpy(zero_copy_only=False)
             for first_row, data, offsets in text_blocks(batch["text"]):
-                anchor, text, first, count = _gathered(data, offsets, length)
-                kept = may_hold(wanted.value, anchor)
-                anchor, text, first, count = anchor[kept], text[kept], first[kept], count[kept]
-                sizes = count + length - 1
-                ends = np.concatenate([[0], np.cumsum(sizes)])
-                picked = data[np.repeat(first - ends[:-1], sizes) + np.arange(ends[-1])]
-                passages = pa.Array.from_buffers(
-                    pa.binary(), len(first), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(picked)])
+                sums = prefix_hashes(data)
+                runs = _gathered(sums, offsets, length)
+                kept = may_hold(wanted.value, runs[0])
+                often = kept & np.isin(runs[0], common.value)
+                if often.any():
+                    parts = _parted(sums, tuple(x[often] for x in runs), length)
+                    runs = tuple(np.concatenate([x[kept & ~often], y]) for x, y in zip(runs, parts))
+                else:
+                    runs = tuple(x[kept] for x in runs)
+                key, _, text, first, count = runs
+                ends = first + count + length - 1
+                content = span_hashes(sums, first, ends)
+                rows = _row_keys(batch["id"], first_row, sums, offsets)[text]
+                again = met.earlier(content, ids[first_row + text])
+                yield _repeats(rows[again], (first - offsets[text])[again], (ends - offsets[text])[again])
+
+                left = np.flatnonzero(~again)
+                same = content[left] ^ rows[left].view(np.uint64)
+                order = np.argsort(same, kind="stable")
+                left, same = left[order], same[order]
+                new = np.flatnonzero(np.append(True, same[1:] != same[:-1])[:len(same)])
+                one = left[new]
+                sizes = (ends - first)[one]
+                edges = np.concatenate([[0], np.cumsum(sizes)])
+                picked = data[np.repeat(first[one] - edges[:-1], sizes) + np.arange(edges[-1])]
                 yield pa.record_batch({
-                    "anchor": anchor.view(np.int64),
-                    "id": ids[first_row + text],
-                    "row": _row_keys(batch["id"], first_row, data, offsets)[text],
-                    "start": (first - offsets[text]).astype(np.int32),
-                    "passage": passages,
+                    "key": key[one].view(np.int64),
+                    "id": ids[first_row + text[one]],
+                    "row": rows[one],
+                    "places": _binary((first - offsets[text])[left].astype(np.int32), 4 * np.append(new, len(left))),
+                    "passage": _binary(picked, edges),
                 })
 
-    return texts.mapInArrow(emit, "anchor bigint, id bigint, row bigint, start int, passage binary")
+    return texts.mapInArrow(emit, "key bigint, id bigint, row bigint, places binary, passage binary")
+
+
+def _binary(values: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """Binary values that begin and end at ``edges``, in bytes."""
+    return pa.Array.from_buffers(
+        pa.binary(), len(edges) - 1, [None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def _merged(rows: np.ndarray, first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """Join spans of a row that touch; returns rows and spans as pairs of 32-bit offsets."""
+    names, number = np.unique(rows, return_inverse=True)
+    first, end = number << 32 | first, number << 32 | end
+    order = np.argsort(first, kind="stable")
+    first, end = first[order], np.maximum.accumulate(end[order])
+    opens = np.append(True, first[1:] > end[:-1])[:len(first)]
+    first, end = first[opens], end[np.append(opens[1:], True)[:len(end)]]
+    spans = np.stack([first, end], 1).astype(np.uint32)
+    return names[first >> 32], _binary(spans, np.arange(len(first) + 1) * 8)
+
+
+def _repeats(rows: np.ndarray, first: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
+    """Spans that need no comparison any more, keyed by document."""
+    rows, spans = _merged(rows, first, end)
+    return pa.record_batch({
+        "key": rows, "id": pa.nulls(len(rows), pa.int64()), "row": rows, "places": spans,
+        "passage": pa.nulls(len(rows), pa.binary())})
 
 
 def _repeated_spans(length: int):
-    """Find the repeats among passages that arrive by anchor, in blocks of whole anchors."""
+    """Find the repeats among passages that arrive by key, in blocks of whole keys."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
         for batch in batches:
-            held.append(batch)
+            known = batch["passage"].is_null()
+            done = batch.filter(known)
+            yield pa.record_batch({"row": done["row"], "spans": done["places"]})
+            if done.num_rows < batch.num_rows:
+                held.append(batch.filter(pc.invert(known)))
             if sum(x["passage"].nbytes for x in held) < 2 * _BLOCK_BYTES:
                 continue
             table = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
-            anchor = table["anchor"].to_numpy()
-            cut = int(np.searchsorted(anchor, anchor[-1]))  # the last anchor may go on
+            key = table["key"].to_numpy()
+            cut = int(np.searchsorted(key, key[-1]))  # the last key may go on
             held = [table.slice(cut)]
             if cut:
                 yield from _spans_of(table.slice(0, cut), length)
@@ -169,7 +278,7 @@ def _spans_of(rows: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatch]:
     """Removed spans of each passage, as pairs of 32-bit offsets into its document."""
     if not len(rows):
         return
-    anchor, ids, starts = (rows[name].to_numpy() for name in ("anchor", "id", "start"))
+    anchor, ids = rows["key"].to_numpy(), rows["id"].to_numpy()
     offsets = np.frombuffer(rows["passage"].buffers()[1], np.int32)[rows["passage"].offset:][:len(rows) + 1].astype(np.int64)
     data = np.frombuffer(rows["passage"].buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
     offsets = offsets - offsets[0]
@@ -216,12 +325,14 @@ def _spans_of(rows: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatch]:
     opens[1:] = (np.diff(found) > length) | (np.diff(passage) > 0)
     first, last = found[opens], found[np.append(opens[1:], True)]
     owner = passage[opens]
-    spans = np.stack([first - offsets[owner] + starts[owner], last - offsets[owner] + starts[owner] + length], 1).astype(np.int32)
-    yield pa.record_batch({
-        "row": rows["row"].to_numpy()[owner],
-        "spans": pa.Array.from_buffers(pa.binary(), len(spans), [
-            None, pa.py_buffer(np.arange(0, 8 * len(spans) + 1, 8, dtype=np.int32)), pa.py_buffer(spans.tobytes())]),
-    })
+    # The same spans apply at every place of the passage in its document.
+    bounds = np.frombuffer(rows["places"].buffers()[1], np.int32)[rows["places"].offset:][:len(rows) + 1] // 4
+    places = np.frombuffer(rows["places"].buffers()[2], np.int32)
+    times = np.diff(bounds)[owner]
+    place = places[np.repeat(bounds[owner] - np.cumsum(times) + times, times) + np.arange(times.sum())].astype(np.int64)
+    names, spans = _merged(np.repeat(rows["row"].to_numpy()[owner], times), place + np.repeat(first - offsets[owner], times),
+                           place + np.repeat(last - offsets[owner] + length, times))
+    yield pa.record_batch({"row": names, "spans": spans})
 
 
 def _mark(flags: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> None:

@@ -81,7 +81,8 @@ def test_contamination_matches_window_search(docs, spark):
     assert any(x[3] for x in want.values()) and not all(x[3] for x in want.values())
 
 
-def test_remove_repeats_matches_byte_search(docs):
+@pytest.mark.parametrize("common_rows, descending", [(4096, False), (0, False), (0, True)])
+def test_remove_repeats_matches_byte_search(docs, common_rows, descending):
     rows, _ = corpus(3)
     seen, want = set(), {}
     for i, text in rows:
@@ -93,7 +94,8 @@ def test_remove_repeats_matches_byte_search(docs):
                 covered[j:j + 50] = b"\1" * 50
         seen.update(grams)
         want[i] = (len(raw), sum(covered), len(re.findall(b"\1+", covered)), bytes(b for b, c in zip(raw, covered) if not c))
-    found = remove_repeats(docs(rows).repartition(3)).collect()
+    table = docs(rows[::-1]).coalesce(1) if descending else docs(rows).repartition(3)
+    found = remove_repeats(table, common_rows=common_rows).collect()
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found} == want
 
 
