@@ -9,7 +9,8 @@ extension stops at ``length``, and what still hangs together then is a set of re
 
 Two things keep a very common passage from landing in one task. A scan that has met a
 passage under a smaller id marks it as a repeat on the spot and does not send it on. And
-strings around a common anchor are gathered by nearly all their bytes instead.
+strings around a common anchor are gathered by nearly all their bytes instead. Where all
+passages around an anchor are equal, their ids decide and the bytes stay where they are.
 """
 
 from __future__ import annotations
@@ -54,19 +55,21 @@ def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str =
 
     shared = (
         _anchors(texts, length).groupBy("anchor")
-        .agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("passages"))
-        .where("first < last").select("anchor", "passages")
+        .agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("passages"),
+             (F.min("content") != F.max("content")).alias("varied"))
+        .where("first < last").select("anchor", "passages", "varied")
     )
     shared.write.parquet(f"{folder}/anchors")
     shared = spark.read.parquet(f"{folder}/anchors")
     wanted = spark.sparkContext.broadcast(key_filter(shared, "anchor"))
+    varied = spark.sparkContext.broadcast(key_filter(shared.where("varied"), "anchor"))
     total = shared.agg(F.sum("passages")).first()[0] or 0
-    often = shared.where(F.col("passages") > max(common_rows, total >> 17)).select("anchor").toArrow()
+    often = shared.where(F.col("varied") & (F.col("passages") > max(common_rows, total >> 17))).select("anchor").toArrow()
     common = spark.sparkContext.broadcast(np.sort(often["anchor"].to_numpy().view(np.uint64)))
 
     spans = (
-        _passages(texts, length, wanted, common)
-        .repartition("key").sortWithinPartitions("key")
+        _passages(texts, length, wanted, varied, common)
+        .repartition("key").sortWithinPartitions("key", "id")
         .mapInArrow(_repeated_spans(length), "row bigint, spans binary")
         .groupBy("row").agg(F.collect_list("spans").alias("spans"))
     )
@@ -137,10 +140,13 @@ def _anchors(texts: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             ids = batch["id"].fill_null(_LAST_ID).to_numpy(zero_copy_only=False)
             for first, data, offsets in text_blocks(batch["text"]):
-                anchor, _, text, _, _ = _gathered(prefix_hashes(data), offsets, length)
-                yield pa.record_batch({"anchor": anchor.view(np.int64), "id": ids[first + text]})
+                sums = prefix_hashes(data)
+                anchor, _, text, start, count = _gathered(sums, offsets, length)
+                content = span_hashes(sums, start, start + count + length - 1) >> np.uint64(16)  # 48 bits tell two apart
+                yield pa.record_batch({
+                    "anchor": anchor.view(np.int64), "id": ids[first + text], "content": content.view(np.int64)})
 
-    return texts.mapInArrow(emit, "anchor bigint, id bigint")
+    return texts.mapInArrow(emit, "anchor bigint, id bigint, content bigint")
 
 
 def _parted(sums: np.ndarray, runs: tuple[np.ndarray, ...], length: int) -> tuple[np.ndarray, ...]:
@@ -175,11 +181,11 @@ class _Met:
         return (self.contents[slots] == contents) & (self.ids[slots] < ids)
 
 
-def _passages(texts: DataFrame, length: int, wanted, common) -> DataFrame:
-    """The bytes of all runs whose anchor also stands in another document.
+def _passages(texts: DataFrame, length: int, wanted, varied, common) -> DataFrame:
+    """All runs whose anchor also stands in another document, with their bytes if those vary.
 
-    Equal runs of one document are one row with several ``places`` (32-bit offsets). Runs
-    known to be repeats come without their bytes, as spans in ``places``.
+    Equal runs of one document are one row with several ``places`` (pairs of 32-bit
+    offsets). Runs known to be repeats have no ``id``.
     """
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,6 +203,9 @@ def _passages(texts: DataFrame, length: int, wanted, common) -> DataFrame:
                 else:
                     runs = tuple(x[kept] for x in runs)
                 key, _, text, first, count = runs
+                sent = may_hold(varied.value, key)
+                if often.any():
+                    sent[-len(parts[0]):] = True
                 ends = first + count + length - 1
                 content = span_hashes(sums, first, ends)
                 rows = _row_keys(batch["id"], first_row, sums, offsets)[text]
@@ -209,14 +218,15 @@ def _passages(texts: DataFrame, length: int, wanted, common) -> DataFrame:
                 left, same = left[order], same[order]
                 new = np.flatnonzero(np.append(True, same[1:] != same[:-1])[:len(same)])
                 one = left[new]
-                sizes = (ends - first)[one]
+                sizes = np.where(sent, ends - first, 0)[one]
                 edges = np.concatenate([[0], np.cumsum(sizes)])
                 picked = data[np.repeat(first[one] - edges[:-1], sizes) + np.arange(edges[-1])]
                 yield pa.record_batch({
                     "key": key[one].view(np.int64),
                     "id": ids[first_row + text[one]],
                     "row": rows[one],
-                    "places": _binary((first - offsets[text])[left].astype(np.int32), 4 * np.append(new, len(left))),
+                    "places": _binary(np.stack([first - offsets[text], ends - offsets[text]], 1)[left].astype(np.int32),
+                                      8 * np.append(new, len(left))),
                     "passage": _binary(picked, edges),
                 })
 
@@ -246,20 +256,31 @@ def _repeats(rows: np.ndarray, first: np.ndarray, end: np.ndarray) -> pa.RecordB
     rows, spans = _merged(rows, first, end)
     return pa.record_batch({
         "key": rows, "id": pa.nulls(len(rows), pa.int64()), "row": rows, "places": spans,
-        "passage": pa.nulls(len(rows), pa.binary())})
+        "passage": _binary(np.zeros(0, np.uint8), np.zeros(len(rows) + 1))})
 
 
 def _repeated_spans(length: int):
-    """Find the repeats among passages that arrive by key, in blocks of whole keys."""
+    """Find the repeats among passages that arrive by key and id, in blocks of whole keys.
+
+    Passages without bytes equal all others of their key, so the first one's id decides.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
+        last_key, smallest = None, 0
         for batch in batches:
-            known = batch["passage"].is_null()
-            done = batch.filter(known)
+            if not len(batch):
+                continue
+            key, ids = batch["key"].to_numpy(), batch["id"].fill_null(_LAST_ID).to_numpy()
+            leads = np.flatnonzero(np.append(key[0] != last_key, key[1:] != key[:-1]))
+            lead_ids = np.append(smallest, ids[leads])[np.searchsorted(leads, np.arange(len(key)), "right")]
+            last_key, smallest = key[-1], lead_ids[-1]
+            bare = pc.equal(pc.binary_length(batch["passage"]), 0)
+            done = batch.filter(pc.and_(bare, pc.or_(batch["id"].is_null(), pa.array(ids > lead_ids))))
             yield pa.record_batch({"row": done["row"], "spans": done["places"]})
-            if done.num_rows < batch.num_rows:
-                held.append(batch.filter(pc.invert(known)))
+            batch = batch.filter(pc.invert(bare))
+            if len(batch):
+                held.append(batch)
             if sum(x["passage"].nbytes for x in held) < 2 * _BLOCK_BYTES:
                 continue
             table = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
@@ -326,8 +347,8 @@ def _spans_of(rows: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatch]:
     first, last = found[opens], found[np.append(opens[1:], True)]
     owner = passage[opens]
     # The same spans apply at every place of the passage in its document.
-    bounds = np.frombuffer(rows["places"].buffers()[1], np.int32)[rows["places"].offset:][:len(rows) + 1] // 4
-    places = np.frombuffer(rows["places"].buffers()[2], np.int32)
+    bounds = np.frombuffer(rows["places"].buffers()[1], np.int32)[rows["places"].offset:][:len(rows) + 1] // 8
+    places = np.frombuffer(rows["places"].buffers()[2], np.int32)[::2]
     times = np.diff(bounds)[owner]
     place = places[np.repeat(bounds[owner] - np.cumsum(times) + times, times) + np.arange(times.sum())].astype(np.int64)
     names, spans = _merged(np.repeat(rows["row"].to_numpy()[owner], times), place + np.repeat(first - offsets[owner], times),
@@ -392,7 +413,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for number, text, spans in zip(batch["id"], batch["text"], batch["spans"]):
             raw, kept, upto, runs = (text.as_py() or "").encode(), [], 0, 0
-            for first, end in sorted(tuple(np.frombuffer(x, np.int32).tolist()) for x in spans.as_py() or ()):
+            for first, end in sorted(np.frombuffer(b"".join(spans.as_py() or ()), np.int32).reshape(-1, 2).tolist()):
                 if first > upto or not runs:
                     kept.append(raw[upto:first])
                     runs += 1
