@@ -45,7 +45,7 @@ def write_warc(
     are all responses. Rows that repeat the smallest id are responses too. A NULL payload
     is empty, a NULL URL is written as ``about:blank``, and a NULL id as an empty one.
 
-    The dictionary is trained on ``sample_rows`` records of up to 64 KB, picked by hash.
+    The dictionary is trained on ``sample_rows`` records picked by hash, without those over 64 KB.
     Files are named by Spark. Other columns are ignored.
     """
     spark = pages.sparkSession
@@ -64,11 +64,15 @@ def write_warc(
             ~F.col("original").eqNullSafe(F.col("id")), F.col("original").cast("string")).alias("refers_to"))
     )
 
+    # Only hashes are sorted; the pages themselves are read for the picked rows alone.
+    picked = pages.select(F.xxhash64(F.col(id_col), F.col(url_col)).alias("pick")).orderBy("pick").limit(sample_rows)
+    highest = picked.agg(F.max("pick")).first()[0]
     sample = (
-        pages.select(F.col(id_col).cast("string").alias("id"), F.coalesce(F.col(url_col), F.lit("about:blank")).alias("url"),
-                     F.coalesce(F.col(payload_col), F.lit("")).cast("binary").alias("payload"))
+        pages.where(F.xxhash64(F.col(id_col), F.col(url_col)) <= F.lit(highest))
+        .select(F.col(id_col).cast("string").alias("id"), F.coalesce(F.col(url_col), F.lit("about:blank")).alias("url"),
+                F.coalesce(F.col(payload_col), F.lit("")).cast("binary").alias("payload"))
         .where(F.octet_length("payload") <= 1 << 16)
-        .orderBy(F.xxhash64("id", "url")).limit(sample_rows).collect()
+        .limit(sample_rows).collect()
     )
     dictionary = _train([
         _record(row["id"], row["url"], bytes(row["payload"]), "0" * 40, None, archived_at) for row in sample])
