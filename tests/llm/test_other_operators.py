@@ -154,3 +154,8 @@ def test_secrets_are_found_and_hidden(spark, notes):
     assert cleaned[900] == "see <secret> there" and cleaned[901] is None
     assert all(cleaned[i] == text for i, text, secret in rows if not secret)
     assert scan_secrets(table.limit(0)).count() == 0
+
+
+def test_warc_of_an_empty_table(spark, scratch):
+    write_warc(spark.createDataFrame([], "page_id bigint, url string, html string"), f"{scratch}/empty")
+    assert read_warc(spark, f"{scratch}/empty").count() == 0
