@@ -3,17 +3,26 @@
 Each source's documents form blocks. As in Pfair scheduling, a source's i-th block is
 released when its target share reaches i - 1 blocks and due before it reaches i + 1; at
 every slot the released block that is due first goes. So no source is ever a whole block
-ahead of or behind its share. Shares are whole parts of a period, and the order repeats
-with it: it is worked out once and every document finds its slot from its rank alone.
+ahead of or behind its share. Shares are exact fractions, and the order is worked out and
+stored stretch by stretch; what is still due carries over from one to the next.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import heapq
+import math
+from collections.abc import Iterator
+from fractions import Fraction
+from itertools import islice
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Slots of a period, about: weights are kept to one part in so many.
-PERIOD = 1000
+from carelake.session import new_work_dir
+
+#: Blocks whose slots are stored at a time.
+_STRETCH = 1 << 20
 _BUCKETS_LOG2 = 12
 
 
@@ -31,7 +40,8 @@ def mix_sources(
     ``weights`` has ``source`` and ``weight``; a source without one, or all if it is
     omitted, gets its number of documents to the power ``flatten``. Within a source the
     order is pseudo-random. When a source has run out, its slots stay empty and the others
-    go on in their proportions: every document is kept. NULL and empty sources are one.
+    go on in their proportions: every document is kept. Sources with a weight of 0 follow
+    after all others. NULL and empty sources are one.
     All input columns are returned; columns with the two names are replaced.
     """
     source = F.coalesce(F.col(source_col).cast("string"), F.lit(""))
@@ -43,9 +53,13 @@ def mix_sources(
     # Rows before each bucket of a source: with them, ranks need no pass over a whole source.
     counts = keys.groupBy("_source", bucket.alias("_bucket")).agg(F.count("*").alias("rows")).checkpoint()
     before = Window.partitionBy("_source").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = F.sequence(F.floor(F.col("_before") / block_rows), F.floor((F.col("_before") + F.col("rows") - 1) / block_rows))
     offsets = (
-        counts.withColumn("_before", F.coalesce(F.sum("rows").over(before), F.lit(0))).drop("rows")
-        .join(_slots(counts, weights, flatten), "_source")
+        counts.withColumn("_before", F.coalesce(F.sum("rows").over(before), F.lit(0)))
+        .select("_source", "_bucket", "_before", F.explode(blocks).alias("_block"))
+        .join(_slots(counts, weights, block_rows, flatten), ["_source", "_block"])
+        .groupBy("_source", "_bucket", "_before")
+        .agg(F.array_sort(F.collect_list(F.struct("_block", "_slot"))).alias("_blocks"))
     )
 
     field = F.col("_row").getField
@@ -55,52 +69,61 @@ def mix_sources(
         .withColumn("_bucket", bucket)
     )
     in_bucket = Window.partitionBy("_source", "_bucket").orderBy("_hash", field(id_col))
-    block = F.floor(F.col("_rank") / block_rows)
-    parts = F.size("_slots")
-    slot = F.floor(block / parts) * F.col("_period") + F.get("_slots", (block % parts).cast("int"))
+    block = F.floor(F.col("_rank") / block_rows) - F.floor(F.col("_before") / block_rows)
     return (
         rows.withColumn("_number", F.row_number().over(in_bucket))
         .join(offsets, ["_source", "_bucket"])
         .withColumn("_rank", F.col("_before") + F.col("_number") - 1)
-        .withColumn("mix_slot", slot.cast("bigint"))
+        .withColumn("mix_slot", F.get("_blocks", block.cast("int"))["_slot"])
         .select("_row.*", "mix_slot", (F.col("mix_slot") * block_rows + F.col("_rank") % block_rows).alias("mix_position"))
     )
 
 
-def _slots(counts: DataFrame, weights: DataFrame | None, flatten: float) -> DataFrame:
-    """Each source's slots within the period, and the period's length."""
-    sources = counts.groupBy("_source").agg(F.pow(F.sum("rows"), F.lit(flatten)).alias("weight"))
+def _slots(counts: DataFrame, weights: DataFrame | None, block_rows: int, flatten: float) -> DataFrame:
+    """The slot of every block of every source."""
+    spark = counts.sparkSession
+    sources = counts.groupBy("_source").agg(
+        F.ceil(F.sum("rows") / block_rows).alias("blocks"), F.pow(F.sum("rows"), F.lit(flatten)).alias("weight"))
     if weights is not None:
         given = weights.groupBy(F.coalesce("source", F.lit("")).alias("_source")).agg(F.max("weight").alias("given"))
         sources = sources.join(given, "_source", "left").withColumn("weight", F.coalesce("given", "weight"))
-    shares = (
-        sources.agg(F.array_sort(F.collect_list(F.struct("_source", F.col("weight").cast("double").alias("weight")))).alias("all"))
-        .withColumn("total", F.aggregate("all", F.lit(0.0), lambda n, s: n + s["weight"]))
-        .withColumn("parts", F.transform("all", lambda s: F.greatest(
-            F.lit(1), F.round(s["weight"] / F.col("total") * PERIOD)).cast("int")))
-        .withColumn("period", F.aggregate("parts", F.lit(0), lambda n, p: n + p))
-    )
-    return (
-        shares.where("period > 0")
-        .select("all", "period", F.posexplode(_earliest_due_first(F.col("parts"), F.col("period"))).alias("slot", "turn"))
-        .select(F.get("all", F.col("turn"))["_source"].alias("_source"), "slot", F.col("period").alias("_period"))
-        .groupBy("_source", "_period").agg(F.array_sort(F.collect_list("slot")).alias("_slots"))
-    )
-
-
-def _earliest_due_first(parts: Column, period: Column) -> Column:
-    """For every slot of a period, the index of the source whose block goes there."""
-
-    def next_slot(state: Column, slot: Column) -> Column:
-        def due(part: Column, i: Column) -> Column:
-            done = F.get(state["done"], i)
-            released = F.floor(done * period / part) <= slot
-            return F.when(released & (done < part), F.struct(F.ceil((done + 1) * period / part).alias("due"), i.alias("i")))
-
-        turn = F.array_min(F.transform(parts, due))["i"]
-        return F.struct(
-            F.transform(state["done"], lambda n, i: n + F.when(i == turn, 1).otherwise(0)).alias("done"),
-            F.concat(state["order"], F.array(turn)).alias("order"))
-
-    start = F.struct(F.transform(parts, lambda p: F.lit(0)).alias("done"), F.array().cast("array<int>").alias("order"))
-    return F.aggregate(F.sequence(F.lit(0), period - 1), start, next_slot, lambda state: state["order"])
+    # The order depends on all sources at once; a name and two numbers of each are read here.
+    sources = sources.select("_source", "blocks", F.col("weight").cast("double")).orderBy("_source").toArrow()
+    names = sources["_source"].combine_chunks()
+    order = earliest_due_first(sources["weight"].to_pylist(), sources["blocks"].to_pylist())
+
+    path = f"{new_work_dir(spark, 'mixture')}/slots"
+    schema = "_source string, _block bigint, _slot bigint"
+    more = True
+    while more:
+        stretch = list(islice(order, _STRETCH))
+        more = len(stretch) == _STRETCH
+        turns, blocks, slots = (pa.array([row[i] for row in stretch], pa.int64()) for i in range(3))
+        table = pa.table({"_source": names.take(turns), "_block": blocks, "_slot": slots})
+        spark.createDataFrame(table).write.mode("append").parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
+def earliest_due_first(weights: list[float], blocks: list[int]) -> Iterator[tuple[int, int, int]]:
+    """Source, block and slot of all blocks, in the order of their slots."""
+    exact = [Fraction(repr(weight)) if 0 < weight < math.inf else Fraction(0) for weight in weights]
+    scale = math.lcm(*(weight.denominator for weight in exact))
+    parts = [int(weight * scale) for weight in exact]
+    slot = 0
+    for parts in (parts, [int(not part) for part in parts]):  # sources without a weight come last
+        total, start = sum(parts), slot
+        released = [(0, -(-total // part), i, 0) for i, part in enumerate(parts) if part and blocks[i]]
+        ready: list[tuple[int, int, int]] = []
+        heapq.heapify(released)
+        while released or ready:
+            if not ready:  # only sources that have run out had a share here
+                slot = max(slot, start + released[0][0])
+            while released and start + released[0][0] <= slot:
+                _, due, i, block = heapq.heappop(released)
+                heapq.heappush(ready, (due, i, block))
+            _, i, block = heapq.heappop(ready)
+            yield i, block, slot
+            slot += 1
+            if block + 1 < blocks[i]:
+                following = (block + 1) * total
+                heapq.heappush(released, (following // parts[i], -(-(following + total) // parts[i]), i, block + 1))

@@ -131,6 +131,20 @@ def test_mixture_stays_within_a_block_of_its_shares(spark):
     assert mix_sources(spark.createDataFrame([], "doc_id bigint, source string")).count() == 0
 
 
+def test_mixture_keeps_uneven_and_tiny_weights(spark):
+    weights = {"big": 1 / 3, "rare": 0.0002} | {f"s{i:02}": (2 / 3 - 0.0002) / 19 for i in range(19)}
+    rows = [(s, i) for s, w in weights.items() for i in range(round(w * 12_000) + 1)] + [("none", 0)]
+    mixed = mix_sources(
+        spark.createDataFrame(rows, "source string, doc_id bigint"),
+        spark.createDataFrame([*weights.items(), ("none", 0.0)], "source string, weight double"), block_rows=1).collect()
+    order = [r.source for r in sorted(mixed, key=lambda r: r.mix_position)]
+    assert len(order) == len(rows) and order[-1] == "none"
+    done = Counter()
+    for slot, source in enumerate(order[:11_900], 1):
+        done[source] += 1
+        assert all(abs(done[s] - w * slot) < 1 + 1e-9 for s, w in weights.items())
+
+
 @pytest.fixture(scope="module")
 def notes(spark):
     """Notes with made-up credentials, checksums, addresses and numbers."""
