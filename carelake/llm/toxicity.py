@@ -30,8 +30,8 @@ _SYMBOLS = {word: symbol for symbol, words in (("T", TARGETS), ("N", NEGATIONS),
 
 _WORD = re.compile(r"[^\W\d_]+")
 _CLAUSE_END = re.compile(r"[.!?;:\n]")
-#: ASCII bytes that are no letters become blanks, so that a blank stands before every word.
-_BLANKS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
+#: Characters outside of words become blanks, so that a blank stands before every word.
+_NO_LETTER = re.compile(r"[\W\d_]")
 
 #: The grammar's steps over symbols: I insult, H threat; i and h are weakened ones.
 _NEGATED = re.compile(r"(?<=N)(\.{0,2})([IH])")
@@ -117,7 +117,7 @@ def _clause_score(text: str, start: int, symbol: str, weight: float) -> float:
 def clause_features(text: str, automaton: ahocorasick.Automaton) -> list[float]:
     """What the clause scores of a text come to: best, second best word, sum, density, none."""
     text = text.lower()
-    flat = " " + text.encode("utf-8", "replace").translate(_BLANKS).decode()
+    flat = " " + _NO_LETTER.sub(" ", text)
     best: dict[str, float] = {}
     total = 0.0
     last = (-1, 0.0)

@@ -13,7 +13,7 @@ from carelake.llm.chat import PART_TYPE, chat_digests, format_chat, read_turns
 from carelake.llm.mixing import mix_sources
 from carelake.llm.secrets import redact_secrets, scan_secrets
 from carelake.llm.token_rollup import TokenTotals
-from carelake.llm.toxicity import score_toxicity, train_toxicity
+from carelake.llm.toxicity import _automaton, clause_features, score_toxicity, train_toxicity
 from carelake.llm.vectors import near_duplicate_vectors
 from carelake.llm.warc import read_warc, write_warc
 
@@ -115,6 +115,14 @@ def test_toxicity_holds_on_unseen_texts(spark):
     assert train_toxicity(learned.drop("toxic"), learned.drop("text").limit(0))["stems"] == {}
 
 
+def test_insults_count_after_any_punctuation():
+    automaton = _automaton({"blorg": 2.0})  # a made-up insult
+    plain = clause_features("so, (blorghead) he", automaton)
+    assert plain[0] == 2.0
+    for before, after in ("¡!", "“”", "«»", "\u00a0 ", "—…", "٣,"):
+        assert clause_features(f"so, {before}blorghead{after} he", automaton) == plain
+
+
 def test_mixture_stays_within_a_block_of_its_shares(spark):
     rows = [(i, "big" if i % 10 < 6 else ("mid" if i % 10 < 9 else None)) for i in range(4000)]
     weights = {"big": 0.5, "mid": 0.3, "": 0.2}
