@@ -8,6 +8,7 @@ their place in the mixture.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carelake.llm.decontaminate import contamination
 from carelake.llm.mixing import mix_sources
@@ -23,16 +24,30 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return score_toxicity(docs, model, score_col="_toxicity").where("_toxicity < 0.5").drop("_toxicity")
 
 
+def _with_key(docs: DataFrame) -> DataFrame:
+    """Add ``_key``, which only rows with the same id and text share. It sorts by id, rows without one last."""
+    return docs.withColumn("_key", F.struct(
+        F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_key")))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group; rows with one id stay or go together."""
-    others = ngram_components(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group, with the smallest id there is; rows without words are in no group."""
+    keyed = _with_key(docs)
+    others = (
+        ngram_components(keyed, "_key").where("n_shingles > 0")
+        .groupBy("_key", "component_id").agg(F.count("*").alias("rows"))
+        .select("_key", (F.col("_key") == F.col("component_id")).alias("first"), "rows")
+        .where("not first or rows > 1").checkpoint()
+    )
+    repeated = keyed.join(others.where("first").select("_key"), "_key", "left_semi").dropDuplicates(["_key"])
+    return keyed.join(others.select("_key"), "_key", "left_anti").unionByName(repeated).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents without any benchmark passage."""
-    found = contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(found.where("contaminated").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    keyed = _with_key(docs)
+    found = contamination(keyed, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), "_key")
+    return keyed.join(found.where("contaminated").select("_key"), "_key", "left_anti").select(docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
