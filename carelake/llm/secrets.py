@@ -1,14 +1,17 @@
 """Find credentials in texts and sort out false positives with a random forest.
 
-Every run of 12 or more letters, digits and key characters that holds a digit is a
-candidate. Most are no secrets: addresses, account numbers, file names. A forest trained
-on labelled findings judges each one by its length and changes of character class, by how
+Every run of 12 or more letters, digits and key characters is a candidate, and so is every
+value after a credential's name, whatever its length and characters. Most are no secrets:
+long words, addresses, account numbers, file names. A forest trained on labelled findings
+judges each one by its length and changes of character class, by how
 much of it dictionary words cover, and by the path and words around it. Only SQL functions
 and Spark ML run; no Python leaves the machine that starts the job.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -18,48 +21,71 @@ from pyspark.sql import functions as F
 
 from carelake.session import new_work_dir
 
-_SEPARATOR = r"[^A-Za-z0-9_+/.@~-]+"
+_KEY_CHARACTER = "[A-Za-z0-9_+/.@~-]"
+_SEPARATOR = "[^A-Za-z0-9_+/.@~-]+"
 
 #: Names of variables and settings that hold credentials.
-_CREDENTIAL_NAMES = r"(?i)(secret|token|passw(or)?d|pwd|api_?key|access_?key|private_?key|credential)"
+_CREDENTIAL_NAMES = "(?i:secret|token|passw(?:or)?d|passphrase|pwd|api[_-]?key|access[_-]?key|private[_-]?key|credential)"
+#: A credential's name up to its value. Without a sign between them, only values unlike words count.
+_NAMED = (
+    f"{_KEY_CHARACTER}*?{_CREDENTIAL_NAMES}[0-9]*[\"']?"
+    r"(?:\s*+(?:=>|:=|={1,3}+|:{1,2}+)\s*+|(?:\s+is)?\s++(?=\S*[0-9$%&*#^])(?=\S{4}))"
+)
+_QUOTED = r""""(?:[^"\\\n]++|\\.)++"|'(?:[^'\\\n]++|\\.)++'"""
+_PIECE = rf"{_NAMED}(?:{_QUOTED}|\S+)|{_KEY_CHARACTER}+"
 #: Names of values that look random but are public.
 _PUBLIC_NAMES = r"(?i)(sha1|sha256|md5|checksum|digest|commit|revision|uuid|etag|isbn)"
 
 FEATURES = [
     "length", "digits", "upper", "symbols", "changes", "variety", "hexadecimal", "covered",
-    "path", "address", "credential_near", "public_near",
+    "path", "address", "credential_near", "public_near", "assigned", "quoted",
 ]
 REPLACEMENT = "<secret>"
+#: Runs of this length are candidates without a name.
+_LONG = 12
+_PARTS = 16
 
 
 def find_candidates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per candidate: ``id``, ``text_key`` (the text's hash), ``place``, ``value``, ``before``, ``after``.
 
-    ``place`` counts the runs of the text from 0; ``before`` joins the three runs before
-    the candidate and ``after`` is the next one. Texts without candidates have no row.
+    ``place`` counts the pieces of the text from 0: runs, and names with their values. A
+    named value's long runs are candidates as well. ``before`` joins the three pieces before
+    the candidate and its name, if it has one; ``after`` is the next piece. Texts without
+    candidates have no row.
     """
     text = F.col(text_col).cast("string")
-    runs = F.split("text", _SEPARATOR)
+    piece = F.get("pieces", F.col("place"))
+    name = F.regexp_extract("piece", rf"^{_NAMED}[\"']?", 0)
+    value = F.regexp_replace(F.expr("substring(piece, length(name) + 1)"), F.lit(r"[\"',;)\]}]+$"), F.lit(""))
+    runs = F.filter(F.split("piece_value", _SEPARATOR), lambda run: F.length(run) >= _LONG)
     return (
-        documents.select(F.col(id_col).alias("id"), text.alias("text")).where(F.col("text").rlike("[0-9]"))
-        .select("id", F.xxhash64("text").alias("text_key"), runs.alias("runs"))
-        .select("id", "text_key", "runs", F.explode(F.filter(
-            F.transform("runs", lambda run, i: F.when((F.length(run) >= 12) & run.rlike("[0-9]"), i)),
+        documents.select(F.col(id_col).alias("id"), text.alias("text")).where(_may_hold_candidates(F.col("text")))
+        .select("id", F.xxhash64("text").alias("text_key"), F.regexp_extract_all("text", F.lit(_PIECE), F.lit(0)).alias("pieces"))
+        .select("id", "text_key", "pieces", F.explode(F.filter(
+            F.transform("pieces", lambda piece, i: F.when(_may_hold_candidates(piece), i)),
             lambda i: i.isNotNull())).alias("place"))
-        .select("id", "text_key", "place", F.get("runs", F.col("place")).alias("value"),
-                F.array_join(F.slice("runs", F.greatest(F.col("place") - 2, F.lit(1)), F.least(F.col("place"), F.lit(3))), " ")
-                .alias("before"),
-                F.coalesce(F.get("runs", F.col("place") + 1), F.lit("")).alias("after"))
+        .withColumn("piece", piece).withColumn("name", name).withColumn("piece_value", value)
+        .withColumn("value", F.explode(F.array_distinct(F.concat(
+            F.when((F.col("name") != "") & F.col("piece_value").rlike("[A-Za-z0-9]"), F.array("piece_value"))
+            .otherwise(F.array().cast("array<string>")), runs))))
+        .select("id", "text_key", "place", "value",
+                F.concat_ws(" ", F.slice("pieces", F.greatest(F.col("place") - 2, F.lit(1)), F.least(F.col("place"), F.lit(3))),
+                            F.when(F.col("name") != "", F.col("name"))).alias("before"),
+                F.coalesce(F.get("pieces", F.col("place") + 1), F.lit("")).alias("after"))
     )
 
 
+def _may_hold_candidates(text: Column) -> Column:
+    return F.coalesce(text.rlike(f"{_KEY_CHARACTER}{{{_LONG}}}|{_CREDENTIAL_NAMES}"), F.lit(False))
+
+
 def _with_features(candidates: DataFrame, documents: DataFrame, text_col: str, min_documents: int) -> DataFrame:
     """Add ``FEATURES``. A dictionary word is one that stands in ``min_documents`` texts of the corpus."""
     words = F.array_distinct(F.regexp_extract_all(F.lower("value"), F.lit("[a-z]{3,}"), F.lit(0)))
     parts = candidates.select("value", F.explode(words).alias("word")).distinct()
     dictionary = (
         documents.select(F.explode(F.array_distinct(F.split(F.lower(F.col(text_col).cast("string")), "[^a-z]+"))).alias("word"))
-        .join(parts.select("word").distinct(), "word")
         .groupBy("word").agg(F.count("*").alias("documents")).where(F.col("documents") >= min_documents)
     )
     covered = parts.join(dictionary, "word").groupBy("value").agg(F.sum(F.length("word")).alias("covered"))
@@ -81,19 +107,36 @@ def _with_features(candidates: DataFrame, documents: DataFrame, text_col: str, m
         "address": F.col("value").contains("@"),
         "credential_near": F.col("before").rlike(_CREDENTIAL_NAMES),
         "public_near": F.col("before").rlike(_PUBLIC_NAMES),
+        "assigned": F.col("before").rlike(r"[=:>]\s*[\"']?$"),
+        "quoted": F.col("before").rlike("[\"']$"),
     }
-    return candidates.join(covered, "value", "left").withColumns({k: v.cast("double") for k, v in features.items()})
+    # A frequent value's candidates are dealt over several tasks, each with a copy of its coverage.
+    dealt = candidates.withColumn("_part", F.monotonically_increasing_id() % _PARTS)
+    covered = covered.withColumn("_part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(_PARTS - 1).cast("bigint"))))
+    return (
+        dealt.join(covered, ["value", "_part"], "left").drop("_part")
+        .withColumns({k: v.cast("double") for k, v in features.items()})
+    )
+
+
+def _named_credential() -> Column:
+    wordlike = F.when(F.col("assigned") == 1, (F.col("covered") > 0.99) & (F.col("quoted") == 0)).otherwise(F.col("covered") >= 0.5)
+    return (
+        (F.col("credential_near") == 1) & (F.col("public_near") == 0) & (F.col("address") == 0)
+        & (F.col("length") >= 4) & ~wordlike
+    )
 
 
 def label_by_name(candidates: DataFrame) -> DataFrame:
     """Label findings by the names before them: 1 after a credential's name, else 0.
 
+    Values of under four characters, plain words without quotes, and runs of words that
+    only stand near such a name get 0.
     Meant for a corpus without reviewed findings. Each finding is given twice, once with
     its neighbours hidden, so that the forest also learns what a credential looks like.
     """
-    labelled = candidates.withColumn("label", F.when(
-        (F.col("credential_near") == 1) & (F.col("public_near") == 0) & (F.col("address") == 0), 1.0).otherwise(0.0))
-    hidden = labelled.withColumns({"credential_near": F.lit(0.0), "public_near": F.lit(0.0)})
+    labelled = candidates.withColumn("label", _named_credential().cast("double"))
+    hidden = labelled.withColumns({k: F.lit(0.0) for k in ("credential_near", "public_near", "assigned", "quoted")})
     return labelled.union(hidden)
 
 
@@ -110,8 +153,8 @@ def scan_secrets(
 
     ``findings`` holds reviewed findings as ``value``, ``before``, ``after`` and ``label``
     (1 for a secret); without it, ``label_by_name`` labels the candidates themselves. The
-    forest is trained on at most ``max_training_rows`` findings of each label, picked by
-    hash. If one of the labels is missing, the label rule itself decides.
+    forest is trained on at most ``max_training_rows`` findings of each kind (secrets, others
+    with digits, others without), picked by hash; all kinds weigh the same. If one of the labels is missing, the label rule itself decides.
 
     Returns ``id_col``, ``text_key``, ``place``, ``value``, ``probability`` and
     ``is_secret``, one row per candidate. Rows repeat as their documents do; NULL and
@@ -126,21 +169,23 @@ def scan_secrets(
     else:
         labelled = _with_features(findings, documents, text_col, min_documents)
 
-    labelled = labelled.select("label", *FEATURES, F.xxhash64(F.lit(seed), "value", "before").alias("pick"))
-    samples = [labelled.where(F.col("label") == label).orderBy("pick", *FEATURES).limit(max_training_rows)
-               for label in (0.0, 1.0)]
-    training = samples[0].union(samples[1]).checkpoint()
-    counts = {row["label"]: row["count"] for row in training.groupBy("label").count().collect()}
-    if len(counts) == 2:
-        weight = F.when(F.col("label") == 1, sum(counts.values()) / 2 / counts[1.0]).otherwise(
-            sum(counts.values()) / 2 / counts[0.0])
+    # Long words outnumber all other candidates; they must not drown numbers and addresses.
+    kind = F.when(F.col("label") == 1, 2).otherwise((F.col("digits") > 0).cast("int"))
+    labelled = labelled.select(
+        "label", *FEATURES, kind.alias("kind"), F.xxhash64(F.lit(seed), "value", "before").alias("pick"))
+    samples = [labelled.where(F.col("kind") == k).orderBy("pick", *FEATURES).limit(max_training_rows) for k in range(3)]
+    training = reduce(DataFrame.union, samples).checkpoint()
+    counts = {row["kind"]: row["count"] for row in training.groupBy("kind").count().collect()}
+    if 2 in counts and len(counts) > 1:
+        weight = F.element_at(F.create_map(*(
+            F.lit(x) for k, n in counts.items() for x in (k, sum(counts.values()) / len(counts) / n))), F.col("kind"))
         forest = Pipeline(stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="features"),
             RandomForestClassifier(numTrees=30, maxDepth=6, weightCol="weight", seed=seed, probabilityCol="chances"),
         ]).fit(training.withColumn("weight", weight))
         judged = forest.transform(judged).withColumn("probability", vector_to_array("chances")[1])
     else:
-        judged = judged.withColumn("probability", F.col("credential_near") * (1 - F.col("public_near")) * (1 - F.col("address")))
+        judged = judged.withColumn("probability", _named_credential().cast("double"))
     return judged.select(F.col("id").alias(id_col), "text_key", "place", "value", "probability",
                          (F.col("probability") >= 0.5).alias("is_secret"))
 
@@ -148,7 +193,8 @@ def scan_secrets(
 def redact_secrets(documents: DataFrame, findings: DataFrame, text_col: str = "text") -> DataFrame:
     """Replace every secret of ``scan_secrets`` in the texts by ``<secret>``; all rows and columns stay.
 
-    Only texts with a digit are joined with the findings; the others pass through as they are.
+    A secret is hidden wherever it stands by itself, not inside a longer word. Only texts that
+    may hold candidates are joined with the findings; the others pass through as they are.
     """
     secrets = (
         findings.where("is_secret").groupBy("text_key")
@@ -156,10 +202,15 @@ def redact_secrets(documents: DataFrame, findings: DataFrame, text_col: str = "t
         .withColumnRenamed("text_key", "_text_key")
     )
     text = F.col(text_col).cast("string")
-    may_hold = F.coalesce(text.rlike("[0-9]"), F.lit(False))
+    may_hold = _may_hold_candidates(text)
+
+    def alone(value: Column) -> Column:
+        literal = F.replace(value, F.lit(r"\E"), F.lit(r"\E\\E\Q"))
+        return F.concat(F.lit(r"(?<![A-Za-z0-9])\Q"), literal, F.lit(r"\E(?![A-Za-z0-9])"))
+
     cleaned = F.aggregate(
         F.coalesce("_secrets.value", F.array().cast("array<string>")), text,
-        lambda sofar, value: F.replace(sofar, value, F.lit(REPLACEMENT)))
+        lambda sofar, value: F.regexp_replace(sofar, alone(value), F.lit(REPLACEMENT)))
     return (
         documents.where(may_hold).withColumn("_text_key", F.xxhash64(text)).join(secrets, "_text_key", "left")
         .withColumn(text_col, cleaned).select(documents.columns)

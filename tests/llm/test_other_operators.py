@@ -178,6 +178,20 @@ def test_secrets_are_found_and_hidden(spark, notes):
     assert scan_secrets(table.limit(0)).count() == 0
 
 
+def test_short_and_digit_free_secrets_are_hidden(spark, notes):
+    # Made-up credentials.
+    secrets = ["hunter2", "p!a$s&w*rd#1", "correct horse battery", "KQZVBNMWRTPLXCFG", r"a\Eb\"c$1"]
+    texts = [f"password = {secrets[0]}, and more", f"my_password: {secrets[1]}", f'passphrase = "{secrets[2]}" end',
+             f"api_key={secrets[3]}", f'pwd = "{secrets[4]}" end', "the password administration page", "password is hunter2"]
+    filler = [(i, text) for i, text, _ in notes[0]] + [(i, "correct horse battery administration") for i in range(5000, 5050)]
+    table = spark.createDataFrame(filler + [(1000 + i, text) for i, text in enumerate(texts)], "doc_id bigint, text string")
+    cleaned = {r.doc_id: r.text for r in redact_secrets(table, scan_secrets(table)).where("doc_id >= 1000").collect()}
+    assert [cleaned[1000 + i] for i in range(len(texts))] == [
+        "password = <secret>, and more", "my_password: <secret>", 'passphrase = "<secret>" end',
+        "api_key=<secret>", 'pwd = "<secret>" end', texts[5], "password is <secret>"]
+    assert cleaned[5000] == "correct horse battery administration"
+
+
 def test_warc_of_an_empty_table(spark, scratch):
     write_warc(spark.createDataFrame([], "page_id bigint, url string, html string"), f"{scratch}/empty")
     assert read_warc(spark, f"{scratch}/empty").count() == 0
