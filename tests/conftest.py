@@ -39,9 +39,3 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def scratch(tmp_path) -> str:
     return str(tmp_path)
-
-
-def write_csv(path, text: str) -> str:
-    with open(path, "w", encoding="utf-8") as f:
-        f.write(text)
-    return str(path)

@@ -9,7 +9,7 @@ from carelake.operators.warehouse import Warehouse, check_locations, load_table
 from carelake.sources.extract import HeaderError, read_extract, resolve_headers
 from carelake.tables import get_spec
 
-from conftest import write_csv
+from extract_files import write_csv
 
 REFERRALS = get_spec("referrals")
 
