@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.llm.decontaminate import contamination
+from carelake.llm.license_scan import license_summary
 from carelake.llm.mixing import mix_sources
 from carelake.llm.ngram_join import ngram_components
 from carelake.llm.repeats import remove_repeats
@@ -90,3 +91,8 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     return scan_secrets(_table(spark, folder, "documents")).select(
         "doc_id", "place", F.length("value").alias("length"), F.sha2("value", 256).alias("value_sha256"),
         "probability", "is_secret")
+
+
+def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence names and notices in all documents."""
+    return license_summary(_table(spark, folder, "documents"))
