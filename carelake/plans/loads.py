@@ -236,10 +236,14 @@ def load_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def drift_rows(headers: list[str], name: str) -> list[tuple[str, str, str]]:
+    """Headers as declared that are missing, and headers as sent that were not declared so.
+
+    A renamed header appears as both, even if its spec lists the new form as an alternate.
+    """
     spec = get_spec(name)
-    resolved = resolve_headers(headers, spec)
+    resolved = resolve_headers(headers, spec, alternates=False)
     missing = [(name, c.source, "missing") for c in spec.columns if resolved[c.target] is None]
-    extra = [(name, h, "extra") for h in unused_headers(headers, spec)]
+    extra = [(name, h, "extra") for h in unused_headers(headers, spec, alternates=False)]
     return missing + extra
 
 
@@ -457,16 +461,13 @@ def _declared_headers_sql() -> str:
     return f"SELECT * FROM (VALUES {rows}) AS d(table_name, header)"
 
 
-_PLAIN = "trim(regexp_replace(lower(trim({0})), '[^0-9a-z]+', '_', 'g'), '_')"
-
 SCHEMA_DRIFT_REPORT_SQL = f"""
 WITH declared AS ({_declared_headers_sql()}),
 sent AS (SELECT table_name, column_name AS header FROM information_schema.columns
          WHERE table_name IN ({", ".join(f"'{n}'" for n in EXTRACTS)})),
 matched AS (
   SELECT d.table_name, d.header AS declared, s.header AS sent FROM declared d JOIN sent s
-    ON d.table_name = s.table_name
-   AND (lower(trim(d.header)) = lower(trim(s.header)) OR {_PLAIN.format("d.header")} = {_PLAIN.format("s.header")}))
+    ON d.table_name = s.table_name AND lower(trim(d.header)) = lower(trim(s.header)))
 SELECT table_name, header, 'missing' AS kind FROM declared d
 WHERE NOT EXISTS (SELECT 1 FROM matched m WHERE m.table_name = d.table_name AND m.declared = d.header)
 UNION ALL

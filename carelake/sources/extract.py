@@ -11,7 +11,9 @@ import csv
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from carelake.sources.csv_records import open_stretches, spanning_records, text_lines
 from carelake.spec import TableSpec
 
 
@@ -19,17 +21,27 @@ from carelake.spec import TableSpec
 CSV_OPTIONS = {"header": True, "inferSchema": False, "enforceSchema": False, "escape": '"'}
 
 
-def read_csv_extract(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV extract with a header; every column is text.
+def read_csv_extract(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Read a CSV extract with a header, from one or several files; every column is text.
 
-    Spark renames headers that repeat; the header line is checked first so that a repeat
-    is an error instead of a silently renamed column.
+    Quoted fields may hold line breaks; quotes inside a field are doubled. Spark renames
+    headers that repeat; the header line is checked first so that a repeat is an error
+    instead of a silently renamed column. One more pass over the files looks for quoted line
+    breaks; without any, Spark's own reader does the rest.
     """
-    first = spark.read.text(path).limit(1).collect()
-    if first:
-        header = next(csv.reader([first[0][0].lstrip("\ufeff")]))
-        _index(header, fold_header)
-    return spark.read.options(**CSV_OPTIONS).csv(path)
+    lines = text_lines(spark, path)
+    first = lines.limit(1).collect()
+    if not first:
+        return spark.read.options(**CSV_OPTIONS).csv(path)
+    header = next(csv.reader([first[0]["value"].removeprefix("\ufeff").removesuffix("\r")]), [])
+    _index(header, fold_header)
+    changes = open_stretches(lines)
+    if changes is None:
+        return spark.read.options(**CSV_OPTIONS).csv(path)
+    schema = ", ".join(f"c{i} string" for i in range(len(header)))
+    fields = F.from_csv("record", schema, {"escape": CSV_OPTIONS["escape"]})
+    return spanning_records(lines, changes, header).select(fields.alias("fields")).select(
+        *[F.col(f"fields.c{i}").alias(name) for i, name in enumerate(header)])
 
 
 def read_extract(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
@@ -67,15 +79,6 @@ def fold_header(header: str) -> str:
     return header.strip().casefold()
 
 
-def plain_header(header: str) -> str:
-    """Header with runs of punctuation and blanks turned into one underscore.
-
-    Some export tools write ``MS-DRG`` as ``MS_DRG`` and ``OCM_(Y/N)`` as ``OCM_Y_N``;
-    this form lets such a header still find its mapping.
-    """
-    return re.sub(r"[^0-9a-z]+", "_", fold_header(header)).strip("_")
-
-
 class HeaderError(ValueError):
     """The extract's headers cannot be matched to the spec unambiguously."""
 
@@ -90,27 +93,19 @@ def _index(headers: list[str], key) -> dict[str, str]:
     return out
 
 
-def resolve_headers(headers: list[str], spec: TableSpec) -> dict[str, str | None]:
+def resolve_headers(headers: list[str], spec: TableSpec, alternates: bool = True) -> dict[str, str | None]:
     """Map each target column of ``spec`` to the extract header that feeds it, or None.
 
-    A header matches its declared source header after trimming and case folding; if
-    none does, a header equal in :func:`plain_header` form is taken. Two headers equal
-    after trimming and case folding are an error.
+    A header matches its declared source header after trimming and case folding; if none
+    does, the alternates that the spec declares are tried in their order (unless
+    ``alternates`` is off). Two headers equal after trimming and case folding are an error.
     """
-    exact = _index(headers, fold_header)
-    plain: dict[str, list[str]] = {}
-    for h in headers:
-        plain.setdefault(plain_header(h), []).append(h)
-    out: dict[str, str | None] = {}
-    for c in spec.columns:
-        hit = exact.get(fold_header(c.source))
-        if hit is None:
-            candidates = plain.get(plain_header(c.source), [])
-            hit = candidates[0] if len(candidates) == 1 else None
-        out[c.target] = hit
-    return out
+    sent = _index(headers, fold_header)
+    return {c.target: next(
+        (sent[fold_header(name)] for name in (c.source, *(c.alternates if alternates else ())) if fold_header(name) in sent),
+        None) for c in spec.columns}
 
 
-def unused_headers(headers: list[str], spec: TableSpec) -> list[str]:
-    used = {h for h in resolve_headers(headers, spec).values() if h is not None}
+def unused_headers(headers: list[str], spec: TableSpec, alternates: bool = True) -> list[str]:
+    used = {h for h in resolve_headers(headers, spec, alternates).values() if h is not None}
     return [h for h in headers if h not in used]

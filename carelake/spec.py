@@ -45,9 +45,12 @@ def spark_type(type_name: str, column: str = "?") -> T.DataType:
 
 @dataclass(frozen=True)
 class ColumnSpec:
+    """A warehouse column: its source header, name and type, and other headers that may feed it."""
+
     source: str
     target: str
     type_name: str
+    alternates: tuple[str, ...] = ()
 
     @property
     def dtype(self) -> T.DataType:
@@ -100,15 +103,17 @@ def table(name: str, columns: str, partition_by: str | None = "client_id") -> Ta
     """Build a spec from lines of ``source header, target, type``.
 
     The target and type are the last two words of a line; the header is what precedes
-    them, so headers with blanks (``ICD10 Code``) are stated as sent.
+    them, so headers with blanks (``ICD10 Code``) are stated as sent. Other forms in which
+    a feed may send the header follow it after `` | ``.
     """
     cols = []
     for line in columns.strip().splitlines():
         line = line.strip()
         if not line:
             continue
-        source, target, type_name = line.rsplit(None, 2)
-        cols.append(ColumnSpec(source, target, type_name))
+        headers, target, type_name = line.rsplit(None, 2)
+        source, *alternates = headers.split(" | ")
+        cols.append(ColumnSpec(source, target, type_name, tuple(alternates)))
     return TableSpec(name, tuple(cols), partition_by)
 
 

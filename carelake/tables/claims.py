@@ -50,7 +50,7 @@ FACT_MEDICAL_CLAIMS = table(
     ICDVersion4           icd_version4            string
     DRG_Code              drg_code                string
     Type                  type                    string
-    MS-DRG                ms_drg_title            string
+    MS-DRG | MS_DRG       ms_drg_title            string
     RevenueCode           revenue_code            string
     RevenueDESCRIPTION    revenue_description     string
     ProcedureCode         procedure_code          string

@@ -15,7 +15,7 @@ DATA_LAKE_LOAD_INCREMENTAL_STATUS = table(
     Client_Name         client_name         string
     Client_Type         client_type         string
     State               state               string
-    OCM_(Y/N)           ocm_yn              string
+    OCM_(Y/N) | OCM_Y_N ocm_yn              string
     SourceFrom          source_from         string
     Frequency           frequency           string
     Satus_for_December  satus_for_december  string
