@@ -10,14 +10,15 @@ from __future__ import annotations
 
 import posixpath
 import re
-from contextlib import contextmanager
 import uuid
+from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.operators.conform import conform
-from carelake.session import remove_folder
+from carelake.session import list_folder, remove_folder
 from carelake.sources.extract import read_extract
 from carelake.spec import TableSpec
 
@@ -83,19 +84,57 @@ class Warehouse:
         writer.saveAsTable(self.qualified(spec.name))
 
     def replace_tenants(self, df: DataFrame, spec: TableSpec, rebalance: bool = True) -> None:
-        """Reload the tenants present in ``df``: their partitions are replaced by its rows,
-        and every other tenant's partition is left as it is. Running the same full
-        extract twice leaves the table as after one run."""
+        """Reload the tenants present in ``df``: its rows replace theirs, other tenants stay.
+
+        The rows are first written to a folder of their own. Then the catalog points each
+        tenant's partition, the NULL tenant's too, to its new folder, in one step for each
+        tenant. A reload that stops at any point so leaves every tenant wholly old or wholly
+        new, and the same reload run again completes it. Replaced folders stay on disk, since
+        running queries may still read them.
+        """
         if not spec.partition_by:
             raise ValueError(f"{spec.name} is not partitioned; a reload needs tenant partitions")
-        table = self.qualified(spec.name)
-        columns = self.spark.table(table).columns
         out = df.select(*spec.targets)
         if rebalance:
             out = out.hint("rebalance", spec.partition_by)
-        with session_conf(self.spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-            out.select(*columns).write.mode("overwrite").insertInto(table)
-        self.spark.catalog.refreshTable(table)
+        version = f"{self.location}/_versions/{spec.name}/{uuid.uuid4().hex[:12]}"
+        out.write.format(self.fmt).mode("errorifexists").partitionBy(spec.partition_by).save(version)
+        for tenant, folder in self.tenant_folders(spec, version).items():
+            self.point_tenant(spec, tenant, folder)
+        self.spark.catalog.refreshTable(self.qualified(spec.name))
+
+    def tenant_folders(self, spec: TableSpec, written: str) -> dict[str, str]:
+        """Partition clauses and folders of the tenants in a folder written by Spark."""
+        folders = {}
+        for path in list_folder(self.spark, written):
+            column, is_tenant, value = path.rsplit("/", 1)[-1].partition("=")
+            if is_tenant:
+                folders[self._partition(spec, unquote(value))] = path
+        return folders
+
+    def _partition(self, spec: TableSpec, value: str) -> str:
+        if value == "__HIVE_DEFAULT_PARTITION__":  # Spark's folder name for NULL
+            literal = "null"
+        else:
+            literal = _sql_string(value) if spec.column(spec.partition_by).type_name == "string" else value
+        return f"PARTITION ({_quote(spec.partition_by)} = {literal})"
+
+    def point_tenant(self, spec: TableSpec, partition: str, folder: str) -> None:
+        """Let a tenant's partition read ``folder`` from now on."""
+        table, location = self.qualified(spec.name), _sql_string(folder)
+        change = f"{partition} SET" if self._has(table, partition) else f"ADD {partition}"
+        self.spark.sql(f"ALTER TABLE {table} {change} LOCATION {location}")
+
+    def _has(self, table: str, partition: str) -> bool:
+        return bool(self.spark.sql(f"SHOW PARTITIONS {table} {partition}").head(1))
+
+    def tenant_location(self, spec: TableSpec, partition: str) -> str:
+        """The folder that a tenant's partition reads; the partition is created if absent."""
+        table = self.qualified(spec.name)
+        if not self._has(table, partition):
+            self.spark.sql(f"ALTER TABLE {table} ADD {partition}")
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {table} {partition}").collect()
+        return next(row["data_type"] for row in described if row["col_name"] == "Location")
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The table with its columns in declared order."""

@@ -41,6 +41,25 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/carelake/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """Full paths of the files and folders in a folder, without hidden ones; none if it is absent."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [status.getPath() for status in system.listStatus(folder)] if system.exists(folder) else []
+    return sorted(p.toString() for p in found if p.getName()[0] not in "._")
+
+
+def move_file(spark: SparkSession, source: str, folder: str) -> None:
+    """Move a file into a folder under its own name, unless the folder already has it."""
+    jvm = spark.sparkContext._jvm.org.apache.hadoop.fs
+    path, target = jvm.Path(source), jvm.Path(folder)
+    system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    system.mkdirs(target)
+    moved = jvm.Path(target, path.getName())
+    if not system.exists(moved) and not system.rename(path, moved):
+        raise OSError(f"cannot move {source} to {folder}")
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that the calling job made in this run, with all its files."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

@@ -44,8 +44,8 @@ def read_csv_extract(spark: SparkSession, path: str | list[str]) -> DataFrame:
         *[F.col(f"fields.c{i}").alias(name) for i, name in enumerate(header)])
 
 
-def read_extract(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
-    """Read an extract; the format follows the file name unless given."""
+def read_extract(spark: SparkSession, path: str | list[str], fmt: str | None = None) -> DataFrame:
+    """Read an extract; the format follows the file name unless given, as it must be for a list of files."""
     if fmt is None:
         fmt = "csv" if path.rstrip("/").lower().endswith((".csv", ".csv.gz")) else "parquet"
     if fmt == "csv":
