@@ -77,6 +77,26 @@ def load_data_lake_load_incremental_status(spark: SparkSession, source_dir: str)
     return load_extract(spark, source_dir, "data_lake_load_incremental_status")
 
 
+def load_patient_account(spark: SparkSession, source_dir: str) -> DataFrame:
+    return load_extract(spark, source_dir, "patient_account")
+
+
+def load_encounter_medication(spark: SparkSession, source_dir: str) -> DataFrame:
+    return load_extract(spark, source_dir, "encounter_medication")
+
+
+def load_referrals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return load_extract(spark, source_dir, "referrals")
+
+
+def load_cancer_staging(spark: SparkSession, source_dir: str) -> DataFrame:
+    return load_extract(spark, source_dir, "cancer_staging")
+
+
+def load_ecog_score(spark: SparkSession, source_dir: str) -> DataFrame:
+    return load_extract(spark, source_dir, "ecog_score")
+
+
 def load_all(spark: SparkSession, source_dir: str, root: str, database: str | None = None,
              names: tuple[str, ...] | None = EXTRACTS,
              after_commit: Callable[[str], None] | None = None) -> DataFrame:
@@ -364,6 +384,11 @@ LOAD_MEASURE_HIGH_BP_CODE_SQL = spec_select_sql("measure_high_bp_code")
 LOAD_MEASURE_HEALTH_TRACKER_HBA1C_CODE_SQL = spec_select_sql("measure_health_tracker_hba1c_code")
 LOAD_EPISODES_SQL = spec_select_sql("episodes")
 LOAD_DIM_DX_GROUP_SQL = spec_select_sql("dim_dx_group")
+LOAD_PATIENT_ACCOUNT_SQL = spec_select_sql("patient_account")
+LOAD_ENCOUNTER_MEDICATION_SQL = spec_select_sql("encounter_medication")
+LOAD_REFERRALS_SQL = spec_select_sql("referrals")
+LOAD_CANCER_STAGING_SQL = spec_select_sql("cancer_staging")
+LOAD_ECOG_SCORE_SQL = spec_select_sql("ecog_score")
 APPLY_POSITIONAL_MAPPING_SQL = LOAD_EPISODES_SQL
 # The claims feed sends MS-DRG as MS_DRG and no Unit column; the status feed sends
 # OCM_(Y/N) as OCM_Y_N.

@@ -32,6 +32,9 @@ EXTRACTS = (
     "data_lake_load_incremental_status",
 )
 
+# Smaller extracts that arrive besides.
+FURTHER_EXTRACTS = ("patient_account", "encounter_medication", "referrals", "cancer_staging", "ecog_score")
+
 
 def get_spec(name: str):
     try:
