@@ -45,13 +45,25 @@ def text_part(text: Column) -> Column:
         null.cast("double").alias("seconds"), null.cast("int").alias("pages")))
 
 
-def _placeholder(part: Column) -> Column:
-    """What a part becomes in the text; an unknown type keeps its text."""
-    kind = part["type"]
-    return (
-        F.when(kind.isin("image", "audio", "document"), F.concat(F.lit("<|"), kind, F.lit("|>")))
-        .otherwise(F.coalesce(escape(part["text"]), F.lit("")))
-    )
+def _is_file(part: Column) -> Column:
+    return F.coalesce(part["type"].isin("image", "audio", "document"), F.lit(False))
+
+
+def _content(parts: Column) -> Column:
+    """The parts in order, files as placeholders; a part of another type keeps its text.
+
+    Text parts that follow each other are escaped as one text, since a control string may
+    begin in one and end in the next.
+    """
+    def visit(sofar: Column, part: Column) -> Column:
+        text = F.coalesce(part["text"], F.lit(""))
+        return F.when(_is_file(part), F.struct(
+            F.concat(sofar["done"], escape(sofar["open"]), F.lit("<|"), part["type"], F.lit("|>")).alias("done"),
+            F.lit("").alias("open"),
+        )).otherwise(F.struct(sofar["done"].alias("done"), F.concat(sofar["open"], text).alias("open")))
+
+    return F.aggregate(parts, F.struct(F.lit("").alias("done"), F.lit("").alias("open")), visit,
+                       lambda end: F.concat(end["done"], escape(end["open"])))
 
 
 def _expanded_tokens(part: Column) -> Column:
@@ -83,11 +95,11 @@ def format_chat(
     Other columns are ignored.
     """
     parts = F.coalesce(F.col(parts_col), F.array().cast(PART_TYPE))
-    files = F.filter(parts, lambda p: p["type"].isin("image", "audio", "document"))
+    files = F.filter(parts, _is_file)
     message = F.struct(
         F.col(turn_col).alias("turn"),
         F.coalesce(F.col(role_col), F.lit("")).alias("role"),
-        F.array_join(F.transform(parts, _placeholder), "").alias("content"),
+        _content(parts).alias("content"),
         F.transform(files, lambda p: F.struct(
             p["type"].alias("type"), p["uri"].alias("uri"), _expanded_tokens(p).alias("tokens"))).alias("attachments"),
     )

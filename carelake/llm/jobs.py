@@ -5,8 +5,6 @@ Each job takes the session and the folder that holds the tables as Parquet.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +14,6 @@ from carelake.llm.mixing import mix_sources
 from carelake.llm.ngram_join import ngram_components
 from carelake.llm.repeats import remove_repeats
 from carelake.llm.secrets import scan_secrets
-from carelake.llm.token_rollup import TokenTotals, with_token_counts
 from carelake.llm.toxicity import score_toxicity, train_toxicity
 from carelake.llm.vectors import near_duplicate_vectors
 from carelake.llm.warc import read_warc, write_warc
@@ -48,15 +45,6 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         F.col("page_id").cast("bigint"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast("bigint"))
 
 
-def token_totals(spark: SparkSession, folder: str, tokenizer: str = "byte_bpe_50k") -> DataFrame:
-    """Token totals of all documents by source, language and tokenizer, loaded as one batch."""
-    counted = with_token_counts(
-        _table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], f"{tokenizer}.tiktoken"))
-    totals = TokenTotals(spark, new_work_dir(spark, "token-totals"))
-    totals.apply("first load", counted.withColumns({"tokenizer": F.lit(tokenizer), "sign": F.lit(1)}))
-    return totals.totals()
-
-
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose sets of five-word shingles are at least 80 % alike."""
     return ngram_components(_table(spark, folder, "documents"))

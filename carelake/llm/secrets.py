@@ -19,7 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.session import new_work_dir
+from carelake.session import new_name, new_work_dir
 
 _KEY_CHARACTER = "[A-Za-z0-9_+/.@~-]"
 _SEPARATOR = "[^A-Za-z0-9_+/.@~-]+"
@@ -196,10 +196,10 @@ def redact_secrets(documents: DataFrame, findings: DataFrame, text_col: str = "t
     A secret is hidden wherever it stands by itself, not inside a longer word. Only texts that
     may hold candidates are joined with the findings; the others pass through as they are.
     """
+    key, found = new_name("text_key"), new_name("secrets")  # whatever the documents' columns are called
     secrets = (
-        findings.where("is_secret").groupBy("text_key")
-        .agg(F.array_sort(F.collect_set(F.struct((-F.length("value")).alias("order"), "value"))).alias("_secrets"))
-        .withColumnRenamed("text_key", "_text_key")
+        findings.where("is_secret").groupBy(F.col("text_key").alias(key))
+        .agg(F.array_sort(F.collect_set(F.struct((-F.length("value")).alias("order"), "value"))).alias(found))
     )
     text = F.col(text_col).cast("string")
     may_hold = _may_hold_candidates(text)
@@ -209,10 +209,10 @@ def redact_secrets(documents: DataFrame, findings: DataFrame, text_col: str = "t
         return F.concat(F.lit(r"(?<![A-Za-z0-9])\Q"), literal, F.lit(r"\E(?![A-Za-z0-9])"))
 
     cleaned = F.aggregate(
-        F.coalesce("_secrets.value", F.array().cast("array<string>")), text,
+        F.coalesce(f"{found}.value", F.array().cast("array<string>")), text,
         lambda sofar, value: F.regexp_replace(sofar, alone(value), F.lit(REPLACEMENT)))
     return (
-        documents.where(may_hold).withColumn("_text_key", F.xxhash64(text)).join(secrets, "_text_key", "left")
+        documents.where(may_hold).withColumn(key, F.xxhash64(text)).join(secrets, key, "left")
         .withColumn(text_col, cleaned).select(documents.columns)
         .union(documents.where(~may_hold))
     )

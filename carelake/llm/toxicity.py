@@ -2,9 +2,10 @@
 
 Words become symbols: insult, threat, target, negation and reported speech. Insult stems
 and their weights are learned from labelled texts; the other classes are short word lists.
-Three rewriting steps run over the symbols around each insult or threat, one on the
-other's output: negation weakens what follows it, reported speech weakens what it quotes,
-and a target strengthens both. A logistic model turns a text's clause scores into a
+Three weighted transducers read the symbols around each insult or threat, one the other's
+output: negation weakens what follows it, reported speech weakens what it quotes, and a
+target strengthens an insult and makes a threat one. They are composed into a single
+machine, which reads a clause once. A logistic model turns a text's clause scores into a
 probability. A word alone never decides; its clause and the rest of the text do.
 """
 
@@ -14,6 +15,7 @@ import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
@@ -22,7 +24,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Word classes of the grammar in English, French, German and Spanish.
-THREATS = "kill hurt destroy beat shoot stab tuer frapper töten schlagen umbringen matar golpear destruir".split()
+THREATS = (
+    "kill kills killing hurt hurts hurting destroy destroys destroying beat beats beating shoot shoots shooting stab stabs stabbing "
+    "tuer tue tuerai frapper frappe frapperai töten töte tötet schlagen schlage schlägt umbringen "
+    "matar mato mataré golpear golpeo golpearé destruir destruyo destruiré").split()
 TARGETS = "you your yours u they them tu toi vous ton votre du dich dir euch ihr tú usted ustedes vosotros te".split()
 NEGATIONS = "not no never isn aren don doesn nobody pas jamais aucun nicht nie kein keine nunca jamás ningún".split()
 REPORTS = "said says wrote writes called quoted claimed dit écrit appelé sagte schrieb nannte dijo escribió llamó".split()
@@ -33,17 +38,94 @@ _CLAUSE_END = re.compile(r"[.!?;:\n]")
 #: Characters outside of words become blanks, so that a blank stands before every word.
 _NO_LETTER = re.compile(r"[\W\d_]")
 
-#: The grammar's steps over symbols: I insult, H threat; i and h are weakened ones.
-_NEGATED = re.compile(r"(?<=N)(\.{0,2})([IH])")
-_REPORTED = re.compile(r"(?<=R)([^IH]{0,4})([IH])")
-_TARGETED = re.compile(r"[Ii]\.{0,4}T|T\.{0,4}[Ii]")
-_THREAT = re.compile(r"H\.{0,3}T|T\.{0,3}H")
+#: Symbols: I insult, H threat, i and h weakened ones, T target, N negation, R reported speech, and any other word.
+_ALPHABET = "IHihTNR."
 _WEAKENED, _TARGET_GAIN, _THREAT_WEIGHT = 0.5, 1.25, 4.0
 _REACH = 60
 
 FEATURES = 5
 
 
+class Transducer(NamedTuple):
+    """A deterministic weighted transducer; its first state is ``start``.
+
+    ``arcs`` gives for a state and a symbol the next state, the symbol written and a factor;
+    ``final`` the factor for ending in a state, 1 if it is not listed.
+    """
+
+    start: object
+    arcs: dict[tuple[object, str], tuple[object, str, float]]
+    final: dict[object, float]
+
+    def weigh(self, symbols: str) -> float:
+        """The product of all factors on the way through the symbols."""
+        state, weight = self.start, 1.0
+        for symbol in symbols:
+            state, _, factor = self.arcs[state, symbol]
+            weight *= factor
+        return weight * self.final.get(state, 1.0)
+
+
+def compose(first: Transducer, second: Transducer) -> Transducer:
+    """One transducer that does what ``second`` does to the output of ``first``."""
+    start = (first.start, second.start)
+    arcs, final, states = {}, {}, [start]
+    for a, b in states:  # grows while new states are reached
+        final[a, b] = first.final.get(a, 1.0) * second.final.get(b, 1.0)
+        for symbol in _ALPHABET:
+            next_a, middle, factor = first.arcs[a, symbol]
+            next_b, written, more = second.arcs[b, middle]
+            arcs[(a, b), symbol] = ((next_a, next_b), written, factor * more)
+            if (next_a, next_b) not in final and (next_a, next_b) not in states:
+                states.append((next_a, next_b))
+    return Transducer(start, arcs, final)
+
+
+def weakener(trigger: str, reach: int, across: str) -> Transducer:
+    """Weaken an insult or threat up to ``reach`` words after ``trigger``, with only symbols of ``across`` between.
+
+    A state is the number of words that the trigger still reaches.
+    """
+    arcs = {}
+    for left in range(reach + 1):
+        for symbol in _ALPHABET:
+            if symbol in "IH" and left:
+                arcs[left, symbol] = (0, symbol.lower(), _WEAKENED)
+            else:
+                arcs[left, symbol] = (
+                    reach if symbol == trigger else max(0, left - 1) if symbol in across else 0, symbol, 1.0)
+    return Transducer(0, arcs, {})
+
+
+def targeter(insult_reach: int, threat_reach: int) -> Transducer:
+    """Strengthen an insult with a target near it; drop a threat that is weakened or has none.
+
+    States are ("target", words that the last target still reaches), ("I" or "H", words in which
+    a target may still follow), "done" and "dropped".
+    """
+    arcs, final = {}, {"dropped": 0.0}
+    for symbol in _ALPHABET:
+        arcs["done", symbol], arcs["dropped", symbol] = ("done", symbol, 1.0), ("dropped", symbol, 1.0)
+    for left in range(insult_reach + 1):
+        after = {"T": insult_reach, ".": max(0, left - 1)}
+        for symbol in _ALPHABET:
+            arcs[("target", left), symbol] = (("target", after.get(symbol, 0)), symbol, 1.0)
+            arcs[("I", left), symbol] = (("I", left - 1) if symbol == "." and left > 1 else "done", symbol,
+                                         _TARGET_GAIN if symbol == "T" else 1.0)
+            arcs[("H", left), symbol] = (("H", left - 1) if symbol == "." and left > 1
+                                         else "done" if symbol == "T" else "dropped", symbol, 1.0)
+        for insult in "Ii":
+            arcs[("target", left), insult] = ("done", insult, _TARGET_GAIN) if left else (("I", insult_reach), insult, 1.0)
+        near = left > insult_reach - threat_reach
+        arcs[("target", left), "H"] = ("done" if near else ("H", threat_reach), "H", 1.0)
+        arcs[("target", left), "h"] = ("dropped", "h", 1.0)
+        final["H", left] = 0.0
+    return Transducer(("target", 0), arcs, final)
+
+
+GRAMMAR = compose(compose(weakener("N", 3, "."), weakener("R", 5, "ihTNR.")), targeter(5, 4))
+
+
 def learn_stems(texts: list[str], toxic: list[int], min_texts: int = 4, least: float = 1.0) -> dict[str, float]:
     """Weigh word beginnings by how much more often toxic texts have them.
 
@@ -105,13 +187,7 @@ def _clause_score(text: str, start: int, symbol: str, weight: float) -> float:
     after = _CLAUSE_END.split(text[start:start + _REACH])[0]
     symbols = "".join(_SYMBOLS.get(w, ".") for w in _WORD.findall(before)) + symbol
     symbols += "".join(_SYMBOLS.get(w, ".") for w in _WORD.findall(after)[1:])
-    for step in (_NEGATED, _REPORTED):
-        weakened = step.sub(lambda m: m[1] + m[2].lower(), symbols)
-        if weakened != symbols:
-            symbols, weight = weakened, weight * _WEAKENED
-    if symbol == "H":
-        return weight if _THREAT.search(symbols) else 0.0
-    return weight * (_TARGET_GAIN if _TARGETED.search(symbols) else 1.0)
+    return weight * GRAMMAR.weigh(symbols)
 
 
 def clause_features(text: str, automaton: ahocorasick.Automaton) -> list[float]:
@@ -122,6 +198,8 @@ def clause_features(text: str, automaton: ahocorasick.Automaton) -> list[float]:
     total = 0.0
     last = (-1, 0.0)
     for end, (length, symbol, weight) in automaton.iter(flat):
+        if symbol == "H" and flat[end + 1:end + 2].strip():
+            continue  # threats are whole words, insults may be stems
         start = end - length  # in the text; the blank before the word is not part of it
         score = _clause_score(text, start, symbol, weight)
         if start == last[0]:  # a longer stem of the same word
@@ -158,7 +236,8 @@ def train_toxicity(
     """Learn stems and weights from labelled documents; returns a plain dictionary.
 
     At most ``max_rows`` documents of each label are used, picked by hash, none longer
-    than ``max_chars`` and none with the text of another. Stems come from two thirds of
+    than ``max_chars`` and none with the text of another; of equal texts with different labels
+    the toxic one counts. Stems come from two thirds of
     them and the logistic weights from the rest. Without both labels every score is 0.
     """
     labels = labels.where(F.col(label_col).isin(0, 1)).select(
@@ -171,7 +250,7 @@ def train_toxicity(
         .where(F.char_length("text") <= max_chars)
         .select("text", "toxic").collect()
     )
-    rows = sorted({row["text"]: row["toxic"] for row in sample}.items())
+    rows = sorted(dict(sorted((row["text"], row["toxic"]) for row in sample)).items())
     for_stems = [row for i, row in enumerate(rows) if i % 3]
     for_weights = [row for i, row in enumerate(rows) if i % 3 == 0]
     if len({y for _, y in for_stems}) < 2 or len({y for _, y in for_weights}) < 2:

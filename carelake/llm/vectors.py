@@ -1,18 +1,21 @@
 """Find near-duplicate embeddings through a product-quantised index.
 
 Vectors fall into lists around coarse centres. What is left of a vector after its centre
-is taken away is coded piece by piece with small codebooks. A query reads the lists that
-can hold a neighbour, estimates distances there from a table of its distances to the code
-words, and computes the cosine only for vectors whose estimate leaves room for a link.
-
-Both filters follow from the triangle inequality, so they lose no link: a list is read
-unless its cell lies farther away than linked vectors can be, and a code's known error is
-added to the distance that it may be off by.
+is taken away is coded piece by piece with small codebooks. A query reads the lists with the
+nearest centres, estimates distances there from a table of its distances to the code words,
+and computes the cosine only for vectors whose estimate leaves room for a link.
+
+A code's known error is added to the distance that it may be off by, so within the lists
+that are read no link is lost. A pair is missed only if neither vector reads the other's
+list. An exact search reads every list unless its cell lies farther away than linked
+vectors can be; by the triangle inequality it finds all links, at a cost that grows almost
+with the square of the vectors.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,30 +35,40 @@ def near_duplicate_vectors(
     vector_col: str = "embedding",
     least_cosine: float = 0.95,
     sample_rows: int = 20_000,
+    read_lists: int | None = 8,
 ) -> DataFrame:
     """Link vectors with a cosine of ``least_cosine`` or more, and group them by chains of links.
 
     Returns one row per input row: ``id_col``, ``n_links`` (other rows linked directly),
     ``component_id`` (the smallest id reachable by links, its own included) and ``kept``
     (whether that is its own). Vectors that are NULL, zero, or hold NULL or non-finite
-    numbers link with nothing, nor do those of another length than most. Equal vectors
+    numbers link with nothing. Vectors of each length have an index of their own. Equal vectors
     are compared once for all. A row without an id is its own component, without a name.
     Other columns are ignored.
 
-    The index is fitted on at most ``sample_rows`` vectors picked by hash; all are indexed.
+    An index is fitted on at most ``sample_rows`` vectors picked by hash; all are indexed.
+    Each vector reads its ``read_lists`` nearest lists; None searches exactly.
     """
-    spark = embeddings.sparkSession
-    rows = embeddings.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<float>").alias("vector"))
+    number = "float" if embeddings.schema[vector_col].dataType.simpleString() == "array<float>" else "double"
+    rows = embeddings.select(F.col(id_col).alias("id"), F.col(vector_col).cast(f"array<{number}>").alias("vector"))
     usable = (
         F.exists("vector", lambda x: x != 0)
         & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
     )
     usable = rows.where(usable & F.col("id").isNotNull())
-    length = usable.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
     alone = rows.select("id", F.lit(0).cast("bigint").alias("n_links"), F.col("id").alias("component_id"))
-    if length is None:
+    lengths = [row["n"] for row in usable.select(F.size("vector").alias("n")).distinct().orderBy("n").collect()]
+    if not lengths:
         return _named(alone, id_col)
-    usable = usable.where(F.size("vector") == length["n"])
+    results = reduce(DataFrame.union, [
+        _search(usable.where(F.size("vector") == n), least_cosine, sample_rows, read_lists, number) for n in lengths])
+    linked = usable.join(results, "vector").select("id", "n_links", "component_id")
+    return _named(linked.union(alone.join(usable.select("id").distinct(), "id", "left_anti")), id_col)
+
+
+def _search(usable: DataFrame, least_cosine: float, sample_rows: int, read_lists: int | None, number: str) -> DataFrame:
+    """Number of links and component of every distinct vector; all have the same length."""
+    spark = usable.sparkSession
     classes = usable.groupBy("vector").agg(F.min("id").alias("first"), F.count("*").alias("copies")).checkpoint()
 
     total = classes.count()
@@ -65,7 +78,7 @@ def near_duplicate_vectors(
 
     def describe(batches):
         for batch in batches:
-            lists, codes, errors, probes = encode(index.value, _matrix(batch["vector"]), reach)
+            lists, codes, errors, probes = encode(index.value, _matrix(batch["vector"]), reach, read_lists)
             ends = np.concatenate([[0], np.cumsum([len(x) for x in probes])]).astype(np.int32)
             yield pa.record_batch({
                 "first": batch["first"], "copies": batch["copies"], "vector": batch["vector"], "list": lists,
@@ -75,7 +88,7 @@ def near_duplicate_vectors(
 
     id_type = classes.schema["first"].dataType.simpleString()
     coded = classes.mapInArrow(
-        describe, f"first {id_type}, copies bigint, vector array<float>, list int, codes binary, error double, "
+        describe, f"first {id_type}, copies bigint, vector array<{number}>, list int, codes binary, error double, "
         "probes array<int>").checkpoint()
     asked = coded.select(
         F.col("first").alias("query"), F.col("copies").alias("query_copies"), F.col("vector").alias("query_vector"),
@@ -98,19 +111,17 @@ def near_duplicate_vectors(
     keys = ["list", "held_block", "asking_block"]
     links = (
         spread(asked, "query", "asking", "held").groupBy(keys)
-        .cogroup(spread(coded.drop("probes"), "first", "held", "asking").groupBy(keys))
+        .cogroup(spread(coded, "first", "held", "asking").groupBy(keys))
         .applyInArrow(_compare(index, least_cosine, reach), f"first {id_type}, links bigint, hub {id_type}")
     ).checkpoint()
 
     groups = connected_components(links.where("first != hub"), "first", "hub")
     counts = links.groupBy("first").agg(F.sum("links").alias("links"))
-    results = (
+    return (
         classes.join(counts, "first", "left").join(groups.withColumnRenamed("node", "first"), "first", "left")
         .select("vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                 F.coalesce("component", "first").alias("component_id"))
     )
-    linked = usable.join(results, "vector").select("id", "n_links", "component_id")
-    return _named(linked.union(alone.join(usable.select("id").distinct(), "id", "left_anti")), id_col)
 
 
 def _named(df: DataFrame, id_col: str) -> DataFrame:
@@ -154,11 +165,12 @@ def fit_index(sample: np.ndarray, total: int) -> dict[str, object]:
     return {"centres": centres, "books": [_centres(rest[:, piece], _CODE_WORDS) for piece in _pieces(sample.shape[1])]}
 
 
-def encode(index: dict, vectors: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
+def encode(index: dict, vectors: np.ndarray, reach: float,
+           read_lists: int | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
     """Each vector's list, codes, coding error, and the lists that it has to read.
 
-    A vector may have a neighbour in another list's cell only if the plane halfway between
-    the two centres is within ``reach``. Of two lists, the one with the smaller number
+    Those are the ``read_lists`` nearest ones, its own first. In an exact search, a vector may have a neighbour in another list's cell only if the plane halfway between
+    the two centres is within ``reach``; of two lists, the one with the smaller number
     reads the other.
     """
     centres = index["centres"]
@@ -171,6 +183,10 @@ def encode(index: dict, vectors: np.ndarray, reach: float) -> tuple[np.ndarray,
         distances = _squares(rest[:, piece], book)
         codes.append(distances.argmin(1).astype(np.uint8))
         error += distances.min(1)
+    if read_lists is not None:
+        count = min(read_lists, len(centres))
+        nearest = np.argpartition(squares, count - 1, axis=1)[:, :count].astype(np.int32)
+        return own.astype(np.int32), np.array(codes, np.uint8).T, np.sqrt(error), list(nearest)
     probes = []
     for i, row in enumerate(squares):
         near = np.argpartition(row, min(8, len(row) - 1))[:8]
@@ -210,6 +226,11 @@ def _compare(index, least_cosine: float, reach: float):
             np.einsum("ij,ij->i", queries[a[i:i + 65536]], vectors[b[i:i + 65536] - len(queries)])
             for i in range(0, len(a), 65536)])
         a, b = a[cosine >= least_cosine], b[cosine >= least_cosine]
+        # A vector that reads the query's list finds the pair too; it counts in the list with the greater number.
+        own, read = asking["own"].to_numpy(), held["probes"].to_pylist()
+        once = np.array([own[i] <= number or own[i] not in read[j - len(queries)]
+                         for i, j in zip(a, b)], bool)
+        a, b = a[once], b[once]
         if not len(a):
             return empty
         copies = np.concatenate([asking["query_copies"].to_numpy(), held["copies"].to_numpy()])

@@ -10,6 +10,7 @@ So archives go to any file system that Spark knows, and lost tasks are written a
 from __future__ import annotations
 
 import base64
+import hashlib
 import re
 import struct
 from collections.abc import Iterator
@@ -79,7 +80,7 @@ def write_warc(
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressor = zstandard.ZstdCompressor(level=9, dict_data=zstandard.ZstdCompressionDict(dictionary))
-        head = [_DICTIONARY_MAGIC + struct.pack("<I", len(dictionary)) + dictionary]
+        head = [_dictionary_frame(dictionary)]
         for batch in batches:
             frames = head
             head = []
@@ -98,7 +99,8 @@ def write_warc(
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """Read archives that ``write_warc`` wrote: one row per record, ids as text.
 
-    A revisit's payload is NULL; its digest and length are those of the page it stands for.
+    Digest and length of a response are those of the payload as read. A revisit's payload is
+    NULL; its digest and length are the ones written for the page it stands for.
     """
     frames = spark.read.option("lineSep", SEPARATOR.decode()).text(path).select(F.col("value").cast("binary").alias("frame"))
     is_dictionary = F.substring("frame", 1, 4) == F.lit(_DICTIONARY_MAGIC)
@@ -121,12 +123,25 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     return frames.where(~is_dictionary).mapInArrow(parse, _RECORDS)
 
 
+def _dictionary_frame(dictionary: bytes) -> bytes:
+    return _DICTIONARY_MAGIC + struct.pack("<I", len(dictionary)) + dictionary
+
+
 def _train(records: list[bytes]) -> bytes:
-    """A dictionary of the records; of the records' own text if they are too few to train on."""
-    try:
-        return zstandard.train_dictionary(_DICTIONARY_BYTES, records).as_bytes()
-    except zstandard.ZstdError:
-        return b"".join(records)[:_DICTIONARY_BYTES] or b"WARC/1.1\r\n"
+    """A dictionary of the records; of the records' own text if they are too few to train on.
+
+    The dictionary is stored as it is, so it must not hold the separator, whatever the pages do.
+    """
+    records = [record for record in records if SEPARATOR not in record]
+    while records:
+        try:
+            dictionary = zstandard.train_dictionary(_DICTIONARY_BYTES, records).as_bytes()
+        except zstandard.ZstdError:
+            dictionary = b"".join(records)[:_DICTIONARY_BYTES]
+        if SEPARATOR not in _dictionary_frame(dictionary):
+            return dictionary
+        records.pop()
+    return b"WARC/1.1\r\n"
 
 
 def _frame(compressor: zstandard.ZstdCompressor, record: bytes) -> bytes:
@@ -164,7 +179,8 @@ def _parse(record: bytes) -> dict:
     revisit = fields["WARC-Type"] == "revisit"
     return {
         "page_id": page, "url": fields["WARC-Target-URI"], "record_type": fields["WARC-Type"], "refers_to": original,
-        "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha1:"),
-        "payload_bytes": int(re.search(rb"Content-Length: (\d+)", http)[1]),
+        "payload_digest": (fields["WARC-Payload-Digest"].removeprefix("sha1:") if revisit
+                           else base64.b32encode(hashlib.sha1(payload).digest()).decode()),
+        "payload_bytes": int(re.search(rb"Content-Length: (\d+)", http)[1]) if revisit else len(payload),
         "payload": None if revisit else payload,
     }
