@@ -15,39 +15,42 @@ from carelake.llm.mixing import mix_sources
 from carelake.llm.ngram_join import ngram_components
 from carelake.llm.secrets import redact_secrets, scan_secrets
 from carelake.llm.toxicity import score_toxicity, train_toxicity
-from carelake.session import new_work_dir
+from carelake.session import new_name, new_work_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that are less likely toxic than not."""
     model = train_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return score_toxicity(docs, model, score_col="_toxicity").where("_toxicity < 0.5").drop("_toxicity")
+    score = new_name("toxicity")
+    return score_toxicity(docs, model, score_col=score).where(F.col(score) < 0.5).drop(score)
 
 
-def _with_key(docs: DataFrame) -> DataFrame:
-    """Add ``_key``, which only rows with the same id and text share. It sorts by id, rows without one last."""
-    return docs.withColumn("_key", F.struct(
+def _with_key(docs: DataFrame, key: str) -> DataFrame:
+    """Add a column that only rows with the same id and text share. It sorts by id, rows without one last."""
+    return docs.withColumn(key, F.struct(
         F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_key")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group, with the smallest id there is; rows without words are in no group."""
-    keyed = _with_key(docs)
+    key = new_name("key")  # whatever the documents' columns are called
+    keyed = _with_key(docs, key)
     others = (
-        ngram_components(keyed, "_key").where("n_shingles > 0")
-        .groupBy("_key", "component_id").agg(F.count("*").alias("rows"))
-        .select("_key", (F.col("_key") == F.col("component_id")).alias("first"), "rows")
+        ngram_components(keyed, key).where("n_shingles > 0")
+        .groupBy(key, "component_id").agg(F.count("*").alias("rows"))
+        .select(key, (F.col(key) == F.col("component_id")).alias("first"), "rows")
         .where("not first or rows > 1").checkpoint()
     )
-    repeated = keyed.join(others.where("first").select("_key"), "_key", "left_semi").dropDuplicates(["_key"])
-    return keyed.join(others.select("_key"), "_key", "left_anti").unionByName(repeated).select(docs.columns)
+    repeated = keyed.join(others.where("first").select(key), key, "left_semi").dropDuplicates([key])
+    return keyed.join(others.select(key), key, "left_anti").unionByName(repeated).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents without any benchmark passage."""
-    keyed = _with_key(docs)
-    found = contamination(keyed, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), "_key")
-    return keyed.join(found.where("contaminated").select("_key"), "_key", "left_anti").select(docs.columns)
+    key = new_name("key")
+    keyed = _with_key(docs, key)
+    found = contamination(keyed, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), key)
+    return keyed.join(found.where("contaminated").select(key), key, "left_anti").select(docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
