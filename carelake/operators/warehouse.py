@@ -95,8 +95,11 @@ class Warehouse:
         if not spec.partition_by:
             raise ValueError(f"{spec.name} is not partitioned; a reload needs tenant partitions")
         out = df.select(*spec.targets)
-        if rebalance:
-            out = out.hint("rebalance", spec.partition_by)
+        self.switch_tenants(out.hint("rebalance", spec.partition_by) if rebalance else out, spec)
+
+    def switch_tenants(self, df: DataFrame, spec: TableSpec) -> None:
+        """Write rows to a new folder as they are distributed, then point their tenants to it."""
+        out = df.select(*spec.targets)
         version = f"{self.location}/_versions/{spec.name}/{uuid.uuid4().hex[:12]}"
         out.write.format(self.fmt).mode("errorifexists").partitionBy(spec.partition_by).save(version)
         for tenant, folder in self.tenant_folders(spec, version).items():
@@ -109,10 +112,11 @@ class Warehouse:
         for path in list_folder(self.spark, written):
             column, is_tenant, value = path.rsplit("/", 1)[-1].partition("=")
             if is_tenant:
-                folders[self._partition(spec, unquote(value))] = path
+                folders[self.partition_clause(spec, unquote(value))] = path
         return folders
 
-    def _partition(self, spec: TableSpec, value: str) -> str:
+    def partition_clause(self, spec: TableSpec, value: str) -> str:
+        """The SQL clause for a tenant's partition, from the tenant as Spark names its folder."""
         if value == "__HIVE_DEFAULT_PARTITION__":  # Spark's folder name for NULL
             literal = "null"
         else:

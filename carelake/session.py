@@ -49,6 +49,14 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     return sorted(p.toString() for p in found if p.getName()[0] not in "._")
 
 
+def file_sizes(spark: SparkSession, path: str) -> list[int]:
+    """Sizes in bytes of the data files in a folder."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = system.listStatus(folder) if system.exists(folder) else []
+    return [status.getLen() for status in found if status.getPath().getName()[0] not in "._"]
+
+
 def move_file(spark: SparkSession, source: str, folder: str) -> None:
     """Move a file into a folder under its own name, unless the folder already has it."""
     jvm = spark.sparkContext._jvm.org.apache.hadoop.fs
