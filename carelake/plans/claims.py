@@ -260,6 +260,24 @@ def datalake_running_total(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def duplicate_billing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Services that were paid under more than one claim, and what was paid beyond the dearest of them.
+
+    Lines are first summed for each claim, so a service's row only compares its claims.
+    """
+    service = ["client_id", "health_record_key", "rendering_provider_id", "procedure_code", "service_from_date"]
+    lines = current_lines(claim_lines(spark, source_dir)).withColumn("procedure_code", F.upper(F.trim("procedure_code")))
+    paid = lines.where((F.lower(F.trim("claim_status")) == "paid") & (F.col("paid_amount") > 0)).dropna(
+        subset=[*service, "claim_key"])
+    return (
+        paid.groupBy(*service, "claim_key").agg(F.sum("paid_amount").alias("paid"))
+        .groupBy(*service).agg(
+            F.count(F.lit(1)).alias("claims"), F.sum("paid").cast("decimal(28,4)").alias("paid_amount"),
+            (F.sum("paid") - F.max("paid")).cast("decimal(28,4)").alias("excess_paid"))
+        .where("claims > 1")
+    )
+
+
 # Reference SQL (DuckDB, over the raw extracts registered as views by table name).
 
 PAID_BY_CLIENT_MONTH_SQL = f"""
@@ -385,3 +403,15 @@ FROM (SELECT client_id, min(client_name) AS client_name,
              CAST(month(timezone('UTC', target_created_date)) AS INTEGER) AS mth, count(*) AS n
       FROM ({CLAIM_LINES_SQL}) WHERE client_id IS NOT NULL AND target_created_date IS NOT NULL GROUP BY client_id, yr, mth)
 """
+
+DUPLICATE_BILLING_SQL = f"""
+SELECT client_id, health_record_key, rendering_provider_id, procedure_code, service_from_date, count(*) AS claims,
+       CAST(sum(paid) AS DECIMAL(28,4)) AS paid_amount, CAST(sum(paid) - max(paid) AS DECIMAL(28,4)) AS excess_paid
+FROM (SELECT client_id, health_record_key, rendering_provider_id, upper(trim(procedure_code)) AS procedure_code,
+             service_from_date, claim_key, sum(paid_amount) AS paid
+      FROM ({CURRENT_LINES_SQL})
+      WHERE lower(trim(claim_status)) = 'paid' AND paid_amount > 0 AND client_id IS NOT NULL AND claim_key IS NOT NULL
+        AND health_record_key IS NOT NULL AND rendering_provider_id IS NOT NULL AND procedure_code IS NOT NULL
+        AND service_from_date IS NOT NULL GROUP BY ALL)
+GROUP BY 1, 2, 3, 4, 5 HAVING count(*) > 1
+"""
