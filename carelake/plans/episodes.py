@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carelake.functions.parse import folded, upper_trim
-from carelake.plans.inputs import CLAIM_DIAGNOSIS_SQL, EPISODES_SQL, LATEST_MEMBERS_SQL, conformed, latest_versions
+from carelake.plans.inputs import (
+    CLAIM_DIAGNOSIS_SQL, CURRENT_LINES_SQL, EPISODES_SQL, LATEST_MEMBERS_SQL, PHARMACY_SQL, claim_lines, conformed, current_lines, latest_versions, spec_select_sql,
+)
+from carelake.plans.pharmacy import pharmacy_rows
 
 SUM_MONEY = T.DecimalType(28, 4)
 MEMBER = ["client_id", "health_record_key"]
@@ -100,6 +103,38 @@ def cancer_patient_count(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def episode_cost_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Inpatient, other medical and pharmacy spending within each care episode, and what stays unexplained.
+
+    Costs are summed for each member and day before they meet the member's episodes, so a
+    member with very many claims brings at most one row for each day. A cost counts in every
+    episode that holds its date.
+    """
+    member = ["client_id", "health_record_key"]
+    lines = current_lines(claim_lines(spark, source_dir))
+    inpatient = F.coalesce(F.lower(F.trim("claim_type")) == "inpatient", F.lit(False))
+    nothing = F.lit(0).cast("decimal(18,4)")
+    medical = lines.select(
+        *member, F.col("service_from_date").alias("day"), F.when(inpatient, F.col("paid_amount")).alias("inpatient_paid"),
+        F.when(~inpatient, F.col("paid_amount")).alias("other_medical_paid"), nothing.alias("pharmacy_paid"))
+    pharmacy = pharmacy_rows(spark, source_dir).select(
+        *member, F.col("dispensed").alias("day"), nothing.alias("inpatient_paid"), nothing.alias("other_medical_paid"),
+        F.col("paid").alias("pharmacy_paid"))
+    kinds = ("inpatient_paid", "other_medical_paid", "pharmacy_paid")
+    costs = medical.unionByName(pharmacy).where(F.col("day").isNotNull()).groupBy(*member, "day").agg(
+        *[F.sum(k).alias(k) for k in kinds]).alias("c")
+    episodes = conformed(spark, source_dir, "episodes").select("id", *member, "ep_beg", "ep_end", "actual_exp").dropna(
+        subset=[*member, "ep_beg", "ep_end"]).alias("e")
+    within = [F.col(f"e.{k}") == F.col(f"c.{k}") for k in member] + [F.col("day").between(F.col("ep_beg"), F.col("ep_end"))]
+    total = sum(F.col(k) for k in kinds)
+    return (
+        episodes.join(costs, within, "left").groupBy("id", "e.client_id", "e.health_record_key", "actual_exp")
+        .agg(*[F.coalesce(F.sum(k), F.lit(0)).cast("decimal(28,4)").alias(k) for k in kinds])
+        .select("id", *member, *kinds, total.cast("decimal(28,4)").alias("total_paid"),
+                (F.col("actual_exp") - total).cast("decimal(28,4)").alias("unexplained"))
+    )
+
+
 # Reference SQL (DuckDB, over the raw extracts registered as views by table name).
 
 EPISODE_COST_VS_BASELINE_SQL = f"""
@@ -146,3 +181,19 @@ FROM ({CLAIM_DIAGNOSIS_SQL}) d LEFT JOIN ({LATEST_MEMBERS_SQL}) m
 WHERE starts_with(replace(upper(trim(d.diag_code)), '.', ''), 'C')
 GROUP BY ALL
 """
+
+EPISODE_COST_BREAKDOWN_SQL = f"""
+WITH c AS (
+  SELECT client_id, health_record_key, service_from_date AS day, paid_amount AS paid,
+         CASE WHEN lower(trim(claim_type)) = 'inpatient' THEN 'i' ELSE 'o' END AS kind FROM ({CURRENT_LINES_SQL})
+  UNION ALL SELECT client_id, health_record_key, dispensed, paid, 'p' FROM ({PHARMACY_SQL})),
+t AS (SELECT id, e.client_id, e.health_record_key, actual_exp,
+             CAST(coalesce(sum(paid) FILTER (WHERE kind = 'i'), 0) AS DECIMAL(28,4)) AS inpatient_paid,
+             CAST(coalesce(sum(paid) FILTER (WHERE kind = 'o'), 0) AS DECIMAL(28,4)) AS other_medical_paid,
+             CAST(coalesce(sum(paid) FILTER (WHERE kind = 'p'), 0) AS DECIMAL(28,4)) AS pharmacy_paid
+      FROM ({spec_select_sql("episodes")}) e LEFT JOIN c ON c.client_id = e.client_id AND c.health_record_key = e.health_record_key
+                                             AND day BETWEEN ep_beg AND ep_end
+      WHERE e.client_id IS NOT NULL AND e.health_record_key IS NOT NULL AND ep_beg IS NOT NULL AND ep_end IS NOT NULL GROUP BY 1, 2, 3, 4)
+SELECT * EXCLUDE (actual_exp), CAST(inpatient_paid + other_medical_paid + pharmacy_paid AS DECIMAL(28,4)) AS total_paid,
+       CAST(actual_exp - (inpatient_paid + other_medical_paid + pharmacy_paid) AS DECIMAL(28,4)) AS unexplained FROM t
+"""
