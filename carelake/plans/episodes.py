@@ -8,7 +8,8 @@ from pyspark.sql import types as T
 
 from carelake.functions.parse import folded, upper_trim
 from carelake.plans.inputs import (
-    CLAIM_DIAGNOSIS_SQL, CURRENT_LINES_SQL, EPISODES_SQL, LATEST_MEMBERS_SQL, PHARMACY_SQL, claim_lines, conformed, current_lines, latest_versions, spec_select_sql,
+    CLAIM_DIAGNOSIS_SQL, CURRENT_LINES_SQL, EPISODES_SQL, LATEST_MEMBERS_SQL, PHARMACY_SQL,
+    claim_lines, conformed, current_lines, latest_versions, spec_select_sql,
 )
 from carelake.plans.pharmacy import pharmacy_rows
 
