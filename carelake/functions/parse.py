@@ -94,6 +94,27 @@ def hba1c_value(c: Column) -> Column:
     return F.when(t.rlike(_A1C), number.try_cast("double"))
 
 
+#: A bound, a number, and the unit if the laboratory wrote one.
+_A1C_RESULT = r"(?i)^([<>]=?)?\s*([0-9]+(?:[.,][0-9]+)?|[.,][0-9]+)\s*(%|mmol/mol)?$"
+#: The test code of results reported in mmol/mol.
+_A1C_MMOL_CODE = "59261-8"
+
+
+def hba1c_percent(result: Column, code: Column) -> tuple[Column, Column]:
+    """An HbA1c result text as (percent, bound); the bound is ``<``, ``>`` or NULL.
+
+    Results in mmol/mol are converted and rounded to a tenth. They are known by their unit or
+    test code; without either, a number from 20 on is one, since no percentage is as high.
+    Other text gives NULL for both.
+    """
+    t = F.trim(result)
+    number = F.replace(F.regexp_extract(t, _A1C_RESULT, 2), F.lit(","), F.lit(".")).try_cast("double")
+    unit = F.lower(F.regexp_extract(t, _A1C_RESULT, 3))
+    in_mmol = (unit == "mmol/mol") | ((unit == "") & (F.coalesce(F.trim(code) == _A1C_MMOL_CODE, F.lit(False)) | (number >= 20)))
+    bound = F.substring(F.regexp_extract(t, _A1C_RESULT, 1), 1, 1)
+    return F.when(in_mmol, F.round(number * 0.09148 + 2.152, 1)).otherwise(number), F.when(bound != "", bound)
+
+
 def npi_is_valid(c: Column) -> Column:
     """True when the trimmed identifier is ten digits whose last is the Luhn check digit
     of the prefix 80840 followed by its first nine digits."""

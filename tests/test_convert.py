@@ -10,6 +10,7 @@ from carelake.functions.parse import (
     case_folded,
     flexible_date,
     folded,
+    hba1c_percent,
     hba1c_value,
     npi_is_valid,
 )
@@ -106,3 +107,15 @@ def test_folding(spark):
     row = df.select(folded(F.col("a")), case_folded(F.col("b"))).first()
     assert row[0] == "medical oncology"
     assert row[1] == "strasse"
+
+
+def test_hba1c_percent_brings_units_together(spark):
+    df = spark.createDataFrame([
+        ("6,5 %", None), ("48 mmol/mol", None), ("48", "4548-4"), ("15", "59261-8"), (">14.0", None), ("<=4", None),
+        ("See note", None), ("6.5 mg", None), ("", None), (None, "59261-8"), ("25 %", None),
+    ], "v string, code string")
+    got = [tuple(r) for r in df.select(*hba1c_percent(F.col("v"), F.col("code"))).collect()]
+    assert got == [
+        (6.5, None), (6.5, None), (6.5, None), (3.5, None), (14.0, ">"), (4.0, "<"),
+        (None, None), (None, None), (None, None), (None, None), (25.0, None),
+    ]
