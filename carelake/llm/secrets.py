@@ -43,6 +43,8 @@ FEATURES = [
 REPLACEMENT = "<secret>"
 #: Runs of this length are candidates without a name.
 _LONG = 12
+#: In a large corpus, any few letters stand together in some documents; words do in more.
+_WORD_SHARE = 1e-5
 _PARTS = 16
 
 
@@ -81,12 +83,19 @@ def _may_hold_candidates(text: Column) -> Column:
 
 
 def _with_features(candidates: DataFrame, documents: DataFrame, text_col: str, min_documents: int) -> DataFrame:
-    """Add ``FEATURES``. A dictionary word is one that stands in ``min_documents`` texts of the corpus."""
+    """Add ``FEATURES``.
+
+    A dictionary word stands in ``min_documents`` documents and ``_WORD_SHARE`` of the corpus,
+    and not only in copies of one text: those would turn the letters of their own secret into words.
+    """
     words = F.array_distinct(F.regexp_extract_all(F.lower("value"), F.lit("[a-z]{3,}"), F.lit(0)))
     parts = candidates.select("value", F.explode(words).alias("word")).distinct()
+    text = F.col(text_col).cast("string")
+    corpus = documents.select(F.count("*")).scalar()
     dictionary = (
-        documents.select(F.explode(F.array_distinct(F.split(F.lower(F.col(text_col).cast("string")), "[^a-z]+"))).alias("word"))
-        .groupBy("word").agg(F.count("*").alias("documents")).where(F.col("documents") >= min_documents)
+        documents.select(F.xxhash64(text).alias("key"), F.explode(F.array_distinct(F.split(F.lower(text), "[^a-z]+"))).alias("word"))
+        .groupBy("word").agg(F.count("*").alias("documents"), F.min("key").alias("first"), F.max("key").alias("last"))
+        .where((F.col("documents") >= F.greatest(F.lit(min_documents), corpus * _WORD_SHARE)) & (F.col("first") != F.col("last")))
     )
     covered = parts.join(dictionary, "word").groupBy("value").agg(F.sum(F.length("word")).alias("covered"))
     length = F.length("value")

@@ -1,10 +1,11 @@
-"""Stages of the corpus pipeline on rows without ids and with repeated ones."""
+"""The corpus pipeline as a whole, and its stages on rows without ids and with repeated ones."""
 
 from collections import Counter
 
 import pytest
 
-from corpus_pipeline import drop_contaminated, drop_near_duplicates
+from carelake.session import list_folder
+from corpus_pipeline import STAGES, drop_contaminated, drop_near_duplicates, run
 
 
 def _text(name: str, words: int = 30) -> str:
@@ -36,3 +37,18 @@ def test_benchmark_passages_go_without_an_id(spark, docs, scratch, broadcast):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert kept == {(1, _text("a")), (None, _text("b")), (2, None)}
+
+
+def test_all_stages_take_effect(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    mixed = run(spark, sf001)
+    assert mixed.columns == [*docs.columns, "mix_slot", "mix_position"]
+    rows = mixed.select("doc_id", "text", "mix_position").collect()
+    assert len({r.mix_position for r in rows}) == len({r.doc_id for r in rows}) == len(rows)
+    assert 0.5 * docs.count() < len(rows) < docs.count()
+    assert any("<secret>" in (r.text or "") for r in rows)
+    ids = spark.createDataFrame([(r.doc_id,) for r in rows], "doc_id bigint")
+    toxic = spark.read.parquet(f"{sf001}/labels.parquet").where("toxic = 1").join(docs, "doc_id")
+    assert toxic.join(ids, "doc_id").count() < 0.2 * toxic.count()
+    last_stage = mixed.inputFiles()[0].rsplit("/", 2)[0]
+    assert [path.rsplit("/", 1)[1] for path in list_folder(spark, last_stage)] == [str(len(STAGES) - 1)]

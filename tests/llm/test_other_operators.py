@@ -192,6 +192,14 @@ def test_short_and_digit_free_secrets_are_hidden(spark, notes):
     assert cleaned[5000] == "correct horse battery administration"
 
 
+def test_copies_do_not_turn_a_secret_into_a_word(spark, notes):
+    copied = "api_key=KQZVBNMWRTPLXCFG"  # a made-up credential
+    table = spark.createDataFrame(
+        [(i, text) for i, text, _ in notes[0]] + [(1000 + i, copied) for i in range(20)], "doc_id bigint, text string")
+    cleaned = redact_secrets(table, scan_secrets(table)).where("doc_id >= 1000")
+    assert {r.text for r in cleaned.collect()} == {"api_key=<secret>"}
+
+
 def test_warc_of_an_empty_table(spark, scratch):
     write_warc(spark.createDataFrame([], "page_id bigint, url string, html string"), f"{scratch}/empty")
     assert read_warc(spark, f"{scratch}/empty").count() == 0
