@@ -15,7 +15,7 @@ from carelake.llm.mixing import mix_sources
 from carelake.llm.ngram_join import ngram_components
 from carelake.llm.secrets import redact_secrets, scan_secrets
 from carelake.llm.toxicity import score_toxicity, train_toxicity
-from carelake.session import new_name, new_work_dir
+from carelake.session import new_name, new_work_dir, remove_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,11 +73,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents table; each result is stored before the next stage."""
+    """Apply all stages to the documents table; each result is stored, and deleted once the next one is."""
     folder = new_work_dir(spark, "corpus")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES):
         path = f"{folder}/{number}"
         stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
+        if number:
+            remove_folder(spark, f"{folder}/{number - 1}")
     return docs
