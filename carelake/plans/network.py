@@ -18,20 +18,36 @@ def referral_edges(lines: DataFrame) -> DataFrame:
     return pairs.groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("weight"))
 
 
+def next_ranks(norm: DataFrame, ranks: DataFrame, base: float, damping: float) -> DataFrame:
+    """Scores after one more round: ``base``, and what flows in along the edges.
+
+    Both joins are merge joins. A broadcast would pass through the driver, and with one or
+    two in every round, that adds up to many times the graph.
+    """
+    flow = norm.join(ranks.select(F.col("node").alias("src"), "score").hint("merge"), "src").groupBy("dst").agg(
+        F.sum(F.col("score") * F.col("p")).alias("inflow")
+    )
+    return ranks.join(flow.withColumnRenamed("dst", "node").hint("merge"), "node", "left").select(
+        "node", "has_out", F.col("score").alias("old"),
+        (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("score"),
+    )
+
+
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
     """PageRank of a weighted directed graph given as (src, dst, weight).
 
     A node's score flows along its out-edges in proportion to their weights; dangling
     nodes spread theirs evenly over all nodes; scores sum to one. The change shrinks by
     ``damping`` each round, and rounds go on until it is below ``tolerance``. Each round is
-    one join and aggregation, checkpointed to the shared folder to cut lineage.
+    checkpointed to the shared folder to cut lineage.
     """
     if not 0 <= damping < 1 or tolerance < 1e-14:
         raise ValueError("damping must be in [0, 1) and tolerance at least 1e-14, or scores never settle")
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
-    norm = edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("out_w")).alias("p")).checkpoint()
+    norm = edges.join(out_weight.hint("merge"), "src").select("src", "dst", (F.col("weight") / F.col("out_w")).alias("p")).checkpoint()
     nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
-    nodes = nodes.join(out_weight.select(F.col("src").alias("node"), F.lit(True).alias("has_out")), "node", "left")
+    has_out = out_weight.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
+    nodes = nodes.join(has_out.hint("merge"), "node", "left")
     nodes = nodes.select("node", F.coalesce("has_out", F.lit(False)).alias("has_out")).checkpoint()
     n = nodes.count()
     if n == 0:
@@ -40,14 +56,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12)
     dangling = 1.0 / n * nodes.where(~F.col("has_out")).count()
     change = 1.0
     while change >= tolerance:
-        flow = norm.join(ranks.select(F.col("node").alias("src"), "score"), "src").groupBy("dst").agg(
-            F.sum(F.col("score") * F.col("p")).alias("inflow")
-        )
         base = (1.0 - damping) / n + damping * dangling / n
-        ranks = ranks.join(flow.withColumnRenamed("dst", "node"), "node", "left").select(
-            "node", "has_out", F.col("score").alias("old"),
-            (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("score"),
-        ).checkpoint()
+        ranks = next_ranks(norm, ranks, base, damping).checkpoint()
         change, dangling = ranks.agg(
             F.sum(F.abs(F.col("score") - F.col("old"))),
             F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("score"))), F.lit(0.0)),

@@ -51,6 +51,14 @@ def test_pagerank_refuses_settings_that_never_settle(spark):
         network.pagerank(edges, damping=1.0)
 
 
+def test_no_round_of_pagerank_sends_the_graph_through_the_driver(spark):
+    norm = spark.createDataFrame([(1, 2, 1.0), (3, 2, 1.0)], "src bigint, dst bigint, p double")
+    ranks = spark.createDataFrame([(1, True, 0.3), (2, False, 0.3), (3, True, 0.4)], "node bigint, has_out boolean, score double")
+    after = network.next_ranks(norm, ranks, 0.1, 0.5)
+    assert {r["node"]: round(r["score"], 9) for r in after.collect()} == {1: 0.1, 2: 0.45, 3: 0.1}
+    assert "Broadcast" not in after._jdf.queryExecution().executedPlan().toString()
+
+
 def test_an_open_stay_is_a_readmission_but_has_none(spark):
     found = encounters.with_readmission(stays(
         spark, (1, "2024-01-01", "2024-01-05"), (2, "2024-01-20", None), (3, "2024-01-25", "2024-01-26"))).collect()
