@@ -1,6 +1,7 @@
 """Load jobs and load-quality checks on the test extracts."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from carelake.operators.conform import conform
@@ -25,6 +26,16 @@ def test_each_load_keeps_every_row(spark, odd, name):
     assert table.exceptAll(expected).count() == 0 and expected.exceptAll(table).count() == 0
 
 
+def test_many_conversions_run_as_compiled_code(spark, scratch, monkeypatch):
+    name, limits = "spark.sql.codegen.hugeMethodLimit", []
+    save, before = DataFrameWriter.saveAsTable, spark.conf.get(name)
+    monkeypatch.setattr(DataFrameWriter, "saveAsTable", lambda self, *a, **k: (limits.append(spark.conf.get(name)), save(self, *a, **k)))
+    spark.createDataFrame([("7", "1")], "ClientID string, NPI string").write.parquet(f"{scratch}/referrals.parquet")
+    assert loads.load_extract(spark, scratch, "referrals").count() == 1
+    assert limits == ["8000"]  # bytes from which the JVM no longer compiles a method
+    assert spark.conf.get(name) == before
+
+
 def test_load_all_restarts_without_losing_or_doubling(spark, sf001, scratch):
     root = f"{scratch}/warehouse"
     seen = []
