@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carelake.operators.warehouse import Warehouse
+from carelake.operators.warehouse import Warehouse, session_conf
 from carelake.session import file_sizes
 from carelake.spec import TableSpec
 
@@ -43,7 +43,10 @@ def compact(warehouse: Warehouse, spec: TableSpec, target_bytes: int = 128 << 20
         rows = warehouse.read(spec)
         file = F.pmod(F.xxhash64(*spec.targets), F.col("_files")).alias("_file")
         merged = rows.join(F.broadcast(wanted), rows[part].eqNullSafe(wanted["_tenant"])).select(*spec.targets, file)
-        warehouse.switch_tenants(merged.repartition(sum(n for _, n in crowded), part, "_file").drop("_file"), spec)
+        # Files of a few tenants are written side by side: sorting a task's rows by tenant first
+        # would hold a whole file's rows in memory, uncompressed.
+        with session_conf(spark, "spark.sql.maxConcurrentOutputFileWriters", "100"):
+            warehouse.switch_tenants(merged.repartition(sum(n for _, n in crowded), part, "_file").drop("_file"), spec)
     after = tenant_files(warehouse, spec)
     files = spark.createDataFrame(
         [(None if t == "__HIVE_DEFAULT_PARTITION__" else t, len(before[t]), len(after[t])) for t in before],

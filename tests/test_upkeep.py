@@ -42,6 +42,25 @@ def test_compaction_merges_only_crowded_partitions(spark, scratch):
     assert 1 < len(tenant_files(wh, REFERRALS)["7"]) <= 3
 
 
+def test_compaction_does_not_sort_whole_files(spark, scratch, monkeypatch):
+    wh = Warehouse(spark, "compact_unsorted", f"{scratch}/warehouse")
+    wh.create_database()
+    wh.create_table(REFERRALS)
+    for _ in range(2):
+        wh.append(filled(spark, REFERRALS, [{"client_id": c, "npi": "1"} for c in range(20)]), REFERRALS)
+    plans, switch = [], Warehouse.switch_tenants
+
+    def explained(self, df, spec):
+        table = self.qualified(spec.name)
+        df.select(*spark.table(table).columns).createOrReplaceTempView("merged_rows")
+        plans.append(spark.sql(f"EXPLAIN INSERT INTO {table} SELECT * FROM merged_rows").first()[0])
+        switch(self, df, spec)
+
+    monkeypatch.setattr(Warehouse, "switch_tenants", explained)
+    assert {tuple(r) for r in compact(wh, REFERRALS).collect()} == {(c, 2, 2, 1) for c in range(20)}
+    assert len(plans) == 1 and "WriteFiles" in plans[0] and "Sort" not in plans[0]
+
+
 def test_compaction_of_text_tenants(spark, scratch):
     wh = Warehouse(spark, "compact_text", f"{scratch}/warehouse")
     wh.create_database()
